@@ -121,3 +121,11 @@ def exact_split(df: DataFrame, order: Sequence[Column], cuts: Sequence[tuple[str
     for lab, cond in reversed(list(cuts)):
         label = F.when(cond, F.lit(lab)).otherwise(label)
     return indexed.withColumn(name, label).drop("_i", "_n")
+
+
+def metric_rows(df: DataFrame, metrics: Sequence[tuple[str, Column]],
+                name_col: str = "metric", value_col: str = "value") -> DataFrame:
+    """Unpivot one aggregated row into (metric, value) rows."""
+    entries = [F.struct(F.lit(n).alias(name_col), c.cast("double").alias(value_col))
+               for n, c in metrics]
+    return df.select(F.explode(F.array(*entries)).alias("_m")).select("_m.*")

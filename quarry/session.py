@@ -49,3 +49,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """Output folder owned by one job inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/quarry/{job}"
+
+
+def input_tag(*paths: str) -> str:
+    """Short stable tag of the inputs a stateful job reads, so that its
+    checkpoints and state never mix runs over different inputs."""
+    import hashlib
+
+    return hashlib.sha1("|".join(p.rstrip("/") for p in paths).encode()).hexdigest()[:12]
