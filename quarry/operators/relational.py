@@ -89,26 +89,26 @@ def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_inde
     sort_cols = group_cols + [_col(c) for c in order]
     ranged = (df.repartitionByRange(n, *sort_cols)
                 .sortWithinPartitions(*sort_cols)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_local", F.monotonically_increasing_id()
+                .withColumn("__ri_pid", F.spark_partition_id())
+                .withColumn("__ri_local", F.monotonically_increasing_id()
                             - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    keys = ["_pid", *partition_by]
-    counts = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                       F.min("_local").alias("_first"))
-    before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(
+    keys = ["__ri_pid", *partition_by]
+    counts = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("__ri_n"),
+                                       F.min("__ri_local").alias("__ri_first"))
+    before = Window.partitionBy(*partition_by).orderBy("__ri_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(*partition_by)).alias("_total"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
+        *[F.col(k).alias(f"__ri_o{i}") for i, k in enumerate(keys)], "__ri_first",
+        F.coalesce(F.sum("__ri_n").over(before), F.lit(0)).alias("__ri_offset"),
+        F.sum("__ri_n").over(Window.partitionBy(*partition_by)).alias("__ri_total"))
+    cond = [F.col(k).eqNullSafe(F.col(f"__ri_o{i}")) for i, k in enumerate(keys)]
     cond_all = cond[0]
     for c in cond[1:]:
         cond_all = cond_all & c
     out = ranged.join(F.broadcast(offsets), on=cond_all)
-    extra = [(F.col("_offset") + F.col("_local") - F.col("_first")).alias(name)]
+    extra = [(F.col("__ri_offset") + F.col("__ri_local") - F.col("__ri_first")).alias(name)]
     if total_name:
-        extra.append(F.col("_total").alias(total_name))
+        extra.append(F.col("__ri_total").alias(total_name))
     return out.select(*[F.col(c) for c in df.columns], *extra)
 
 

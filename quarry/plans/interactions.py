@@ -625,3 +625,20 @@ SELECT DISTINCT * FROM (
   SELECT side_effect_id, 'side_effect', disease_class, 'disease_class', 'belongs_to'
   FROM effect_classes WHERE disease_class IS NOT NULL)
 """
+
+
+def simple_graph(df: DataFrame, a: str, b: str, attr: str, order: str) -> DataFrame:
+    """Collapse rows to undirected edges; the attribute of the latest row by
+    ``order`` wins (see interaction_edges for keeping every label)."""
+    rows = df.filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+    return (rows.groupBy(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"))
+            .agg(F.max_by(attr, order).alias(attr)))
+
+
+def match_edges(edges: DataFrame, pairs: DataFrame, edge_type: str | None = None) -> DataFrame:
+    """Undirected one-hop match: edges (src, dst[, type]) between the given
+    (a, b) vertex pairs, in either direction."""
+    e = edges if edge_type is None else edges.filter(F.col("type") == edge_type)
+    p = pairs.select(F.least("a", "b").alias("_lo"), F.greatest("a", "b").alias("_hi")).distinct()
+    return e.join(p, (F.least(e["src"], e["dst"]) == p["_lo"]) & (F.greatest(e["src"], e["dst"]) == p["_hi"]),
+                  "left_semi")

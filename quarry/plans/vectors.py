@@ -482,3 +482,19 @@ SELECT 'train' AS split, (n - held)::BIGINT AS n FROM h
 UNION ALL SELECT 'validation', (held - ceil(held / 2))::BIGINT FROM h
 UNION ALL SELECT 'test', ceil(held / 2)::BIGINT FROM h
 """
+
+
+def train_classifier(df: DataFrame, kind: str = "logistic", label: str = "label",
+                     col: str = "features", seed: int = 42):
+    """Fit a binary classifier on array features: 'logistic', 'forest' or
+    'svm' (linear).  Returns the fitted model; predictions via transform on
+    a frame with the vector column ``_v``."""
+    from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    data = df.select(array_to_vector(F.col(col).cast("array<double>")).alias("_v"),
+                     F.col(label).cast("double").alias("_y"))
+    est = {"logistic": LogisticRegression(featuresCol="_v", labelCol="_y", maxIter=100),
+           "forest": RandomForestClassifier(featuresCol="_v", labelCol="_y", numTrees=100, seed=seed),
+           "svm": LinearSVC(featuresCol="_v", labelCol="_y", maxIter=100)}[kind]
+    return est.fit(data)

@@ -84,8 +84,7 @@ def read_json_documents(spark: SparkSession, folder: str, schema: T.StructType |
 
 def read_document_dir(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
     """(path, text) for every text document of a folder tree."""
-    return (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-            .option("pathGlobFilter", glob).text(folder)
+    return (spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
 
 
