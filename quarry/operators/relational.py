@@ -129,3 +129,36 @@ def metric_rows(df: DataFrame, metrics: Sequence[tuple[str, Column]],
     entries = [F.struct(F.lit(n).alias(name_col), c.cast("double").alias(value_col))
                for n, c in metrics]
     return df.select(F.explode(F.array(*entries)).alias("_m")).select("_m.*")
+
+
+def pairs_within_groups(df: DataFrame, key: str, item: str, chunk: int = 1024) -> DataFrame:
+    """Every pair (a, b), a < b, of distinct items sharing a group key, as
+    (key, a, b).  A group of d items yields d(d-1)/2 pairs, which is the
+    result itself, but no task builds more than ``chunk`` x d of them: the
+    items of a group are split into ceil(d / chunk) salted slices on one side
+    and replicated once per slice on the other, so a hub's pairs spread over
+    many tasks instead of one."""
+    items = df.select(F.col(key).alias("_k"), F.col(item).alias("_a")).filter(
+        F.col("_k").isNotNull() & F.col("_a").isNotNull()).distinct()
+    sizes = items.groupBy("_k").agg(F.count(F.lit(1)).alias("_d"))
+    with_slices = items.join(sizes, "_k").withColumn("_s", F.greatest(F.lit(1), F.ceil(F.col("_d") / chunk)))
+    left = with_slices.select("_k", "_a", F.pmod(F.xxhash64("_a"), F.col("_s")).alias("_slice"))
+    right = with_slices.select(F.col("_k").alias("_k2"), F.col("_a").alias("_b"),
+                               F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_s") - 1)).alias("_slice2"))
+    joined = left.join(right, (left["_k"] == right["_k2"]) & (left["_slice"] == right["_slice2"])
+                       & (left["_a"] < right["_b"]))
+    return joined.select(F.col("_k").alias(key), F.col("_a").alias("a"), F.col("_b").alias("b"))
+
+
+def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median of the non-null values per group (the middle value, or the
+    mean of the two middle values).  Values are range-partitioned and
+    numbered within each group, so even a group holding a third of the rows
+    is spread over many tasks; only the one or two middle rows per group are
+    aggregated."""
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    idx = with_row_index(vals, [F.col("_v")], "_i", partition_by=keys, total_name="_n")
+    lo = F.floor((F.col("_n") - 1) / 2)
+    hi = F.ceil((F.col("_n") - 1) / 2)
+    mid = idx.filter((F.col("_i") == lo) | (F.col("_i") == hi))
+    return mid.groupBy(*keys).agg(F.avg("_v").alias(name))

@@ -23,7 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import exact_split, metric_rows, unit_draw, with_row_index
+from quarry.operators.relational import (exact_split, metric_rows, pairs_within_groups, unit_draw,
+                                         with_row_index)
 from quarry.session import checkpoint_root, input_tag, job_dir
 from quarry.sources.tables import read_table
 
@@ -154,16 +155,13 @@ def average_clustering(pairs: DataFrame) -> DataFrame:
 
 def neighbor_jaccard(pairs: DataFrame) -> DataFrame:
     """Jaccard distance of the neighbour sets of every two drugs sharing a
-    neighbour.  The result itself holds every pair of a hub's neighbours, so
-    the pairs are generated by joining the adjacency with itself on the shared
-    neighbour (adaptive execution splits the hub's skewed join partition) and
-    pre-aggregated per pair."""
+    neighbour.  The result itself holds every pair of a hub's neighbours; the
+    pairs are generated per shared neighbour with salted slices (so a hub's
+    pairs spread over many tasks) and counted per pair."""
     vertices = graph_vertices(pairs)
     edges = simple_edges(pairs)
     adj = directed(edges)
-    left = adj.select(F.col("src").alias("w"), F.col("dst").alias("a"))
-    right = adj.select(F.col("src").alias("w2"), F.col("dst").alias("b"))
-    shared = (left.join(right, (left["w"] == right["w2"]) & (left["a"] < right["b"]))
+    shared = (pairs_within_groups(adj, "src", "dst")
               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
     deg = degrees(vertices, edges)
     da = deg.select(F.col("drug_id").alias("a"), F.col("degree").alias("da"))
@@ -208,9 +206,7 @@ def drug_projection(pairs: DataFrame, min_weight: int = 1) -> DataFrame:
     links = (pairs.filter(F.col("side_effect_id").isNotNull())
              .select(F.explode(F.array("drug_a", "drug_b")).alias("drug"), "side_effect_id")
              .filter(F.col("drug").isNotNull()).distinct())
-    l1 = links.select(F.col("drug").alias("a"), F.col("side_effect_id").alias("e"))
-    l2 = links.select(F.col("drug").alias("b"), F.col("side_effect_id").alias("e2"))
-    return (l1.join(l2, (l1["e"] == l2["e2"]) & (l1["a"] < l2["b"]))
+    return (pairs_within_groups(links, "side_effect_id", "drug")
             .groupBy(F.col("a").alias("drug_a"), F.col("b").alias("drug_b"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("weight"))
             .filter(F.col("weight") >= min_weight))

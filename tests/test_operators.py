@@ -147,3 +147,15 @@ def test_create_tables_and_distributed_write(spark, tmp_path):
     per_file = back.groupBy(F.input_file_name()).agg(F.collect_set("k").alias("ks")).collect()
     keys = [k for r in per_file for k in r.ks]
     assert len(keys) == len(set(keys))
+
+
+def test_pairs_within_groups_with_small_chunks(spark):
+    from quarry.operators.relational import group_median, pairs_within_groups
+    rows = [("hub", f"n{i:02d}") for i in range(40)] + [("g", "x"), ("g", "y"), ("g", "y"), (None, "z")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    got = sorted((r.k, r.a, r.b) for r in pairs_within_groups(df, "k", "v", chunk=3).collect())
+    want = sorted([("hub", f"n{i:02d}", f"n{j:02d}") for i in range(40) for j in range(i + 1, 40)] + [("g", "x", "y")])
+    assert got == want
+    vals = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 2.0), ("a", None), ("b", 5.0), ("b", 7.0)],
+                                 "g string, v double")
+    assert {r.g: r.median for r in group_median(vals, ["g"], "v").collect()} == {"a": 2.0, "b": 6.0}
