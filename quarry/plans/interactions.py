@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quarry.operators.relational import (exact_split, metric_rows, pairs_within_groups, unit_draw,
                                          with_row_index)
 from quarry.session import checkpoint_root, input_tag, job_dir
+from quarry.sources.snapshots import materialize
 from quarry.sources.tables import read_table
 
 
@@ -270,24 +271,24 @@ def random_walks(vertices: DataFrame, edges: DataFrame, n_walks: int = 200, leng
     accepts it with probability weight / max weight.  Walkers still rejected
     after ``rejection_rounds`` draw exactly from their expanded candidate
     list.  Walks stop early at a vertex without neighbours.  The walker table
-    is checkpointed after every step, which cuts the lineage and lets a lost
-    executor recompute one step only.  Returns (start, walk_no, walk).
+    is written to the shared checkpoint folder after every step, which cuts
+    the lineage and lets a lost executor recompute one step only.  Returns (start, walk_no, walk).
     """
     adj = numbered_adjacency(edges)
     deg = adj.select(F.col("src").alias("_v"), F.col("deg").alias("_vdeg")).distinct()
-    adj_k = _checkpointed(
+    adj_k = materialize(
         adj.join(deg, adj["dst"] == deg["_v"])
            .select(F.col("src").alias("_cur"), F.col("k").alias("_k"),
-                   F.col("dst").alias("_next"), F.col("_vdeg").alias("_next_deg")))
+                   F.col("dst").alias("_next"), F.col("_vdeg").alias("_next_deg")), "adjacency")
     edge_set = directed(edges).select(F.col("src").alias("_ea"), F.col("dst").alias("_eb"))
     keep_cols = ["start", "walk_no", "prev", "cur", "cur_deg", "walk", "alive"]
     starts = vertices.select(F.col("drug_id").alias("start"))
     starts = starts.join(deg, starts["start"] == deg["_v"], "left")
-    walkers = _checkpointed(
+    walkers = materialize(
         starts.select("start", F.explode(F.sequence(F.lit(0), F.lit(n_walks - 1))).alias("walk_no"),
                       F.lit(None).cast("string").alias("prev"), F.col("start").alias("cur"),
                       F.col("_vdeg").alias("cur_deg"), F.array(F.col("start")).alias("walk"),
-                      (F.coalesce(F.col("_vdeg"), F.lit(0)) > 0).alias("alive")))
+                      (F.coalesce(F.col("_vdeg"), F.lit(0)) > 0).alias("alive")), "walkers")
     w_max = max(1.0 / p, 1.0, 1.0 / q)
     biased = not (p == 1.0 and q == 1.0)
 
@@ -338,7 +339,7 @@ def random_walks(vertices: DataFrame, edges: DataFrame, n_walks: int = 200, leng
         for part in moved_parts[1:]:
             moved = moved.unionByName(part)
         stopped = moved.withColumn("alive", F.coalesce(F.col("cur_deg"), F.lit(0)) > 0)
-        walkers = _checkpointed(done.select(*keep_cols).unionByName(stopped.select(*keep_cols)))
+        walkers = materialize(done.select(*keep_cols).unionByName(stopped.select(*keep_cols)), "walkers")
     return walkers.select("start", "walk_no", "walk")
 
 

@@ -36,3 +36,16 @@ def write_snapshot(df: DataFrame, root: str) -> str:
 def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     latest = _latest_version(spark, root)
     return None if latest is None else spark.read.parquet(f"{root}/v={latest}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    read it back: one job, and the lineage of iterative jobs is cut, so a
+    lost executor recomputes from the written step only."""
+    import uuid
+
+    from quarry.session import checkpoint_root
+
+    path = f"{checkpoint_root(df.sparkSession)}/quarry/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
