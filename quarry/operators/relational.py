@@ -162,3 +162,12 @@ def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     hi = F.ceil((F.col("_n") - 1) / 2)
     mid = idx.filter((F.col("_i") == lo) | (F.col("_i") == hi))
     return mid.groupBy(*keys).agg(F.avg("_v").alias(name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy row-wise work over every core when the scan yields
+    fewer splits than the cluster has task slots (a few large files).  Inputs
+    that already have enough partitions are returned unchanged, so large
+    tables are never shuffled for this."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

@@ -259,7 +259,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 def random_walks(vertices: DataFrame, edges: DataFrame, n_walks: int = 200, length: int = 30,
                  p: float = 1.0, q: float = 1.0, seed: int = 42,
-                 rejection_rounds: int = 3) -> DataFrame:
+                 rejection_rounds: int = 3, checkpoint_every: int = 5) -> DataFrame:
     """Second-order biased random walks (node2vec): from the current vertex,
     returning to the previous one has weight 1/p, moving to a common
     neighbour weight 1, and moving elsewhere weight 1/q.
@@ -339,7 +339,12 @@ def random_walks(vertices: DataFrame, edges: DataFrame, n_walks: int = 200, leng
         for part in moved_parts[1:]:
             moved = moved.unionByName(part)
         stopped = moved.withColumn("alive", F.coalesce(F.col("cur_deg"), F.lit(0)) > 0)
-        walkers = materialize(done.select(*keep_cols).unionByName(stopped.select(*keep_cols)), "walkers")
+        walkers = done.select(*keep_cols).unionByName(stopped.select(*keep_cols))
+        # biased steps branch into accepted and rejected walkers, so each is
+        # written at once; uniform steps form a straight chain that is
+        # computed in one job and written every few steps
+        if biased or step % checkpoint_every == 0 or step == length - 1:
+            walkers = materialize(walkers, "walkers")
     return walkers.select("start", "walk_no", "walk")
 
 
