@@ -257,30 +257,44 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast a materialised table only when its counted size is within
+    ``max_rows``; otherwise leave the join to a shuffle."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def random_walks(vertices: DataFrame, edges: DataFrame, n_walks: int = 200, length: int = 30,
-                 p: float = 1.0, q: float = 1.0, seed: int = 42,
-                 rejection_rounds: int = 3, checkpoint_every: int = 5) -> DataFrame:
+                 p: float = 1.0, q: float = 1.0, seed: int = 42, rejection_rounds: int = 4,
+                 checkpoint_every: int = 5, max_broadcast_rows: int = 5_000_000) -> DataFrame:
     """Second-order biased random walks (node2vec): from the current vertex,
     returning to the previous one has weight 1/p, moving to a common
     neighbour weight 1, and moving elsewhere weight 1/q.
 
     Every draw is a hash of (seed, walk, step, round), so walks are
     reproducible whatever the partitioning.  The numbered adjacency (with each
-    neighbour's degree) is materialised once; a step proposes a uniform
-    neighbour with one equi-join on (vertex, index) and, for biased walks,
-    accepts it with probability weight / max weight.  Walkers still rejected
-    after ``rejection_rounds`` draw exactly from their expanded candidate
-    list.  Walks stop early at a vertex without neighbours.  The walker table
-    is written to the shared checkpoint folder after every step, which cuts
-    the lineage and lets a lost executor recompute one step only.  Returns (start, walk_no, walk).
+    neighbour's degree) is written once; a step proposes a uniform neighbour
+    with one equi-join on (vertex, index) and, for biased walks, accepts it
+    with probability weight / max weight, retrying the rejected walkers in the
+    same chain of joins.  Walkers still rejected after ``rejection_rounds``
+    draw exactly from their expanded candidate list.  Walks stop early at a
+    vertex without neighbours.  The adjacency and edge lookups are broadcast
+    only below a counted size.  Walker tables are written to the shared
+    checkpoint folder (every step for biased walks, every few steps for
+    uniform ones), which cuts the lineage.  Returns (start, walk_no, walk).
     """
-    adj = numbered_adjacency(edges)
+    adj = materialize(numbered_adjacency(edges), "adjacency")
     deg = adj.select(F.col("src").alias("_v"), F.col("deg").alias("_vdeg")).distinct()
-    adj_k = materialize(
-        adj.join(deg, adj["dst"] == deg["_v"])
-           .select(F.col("src").alias("_cur"), F.col("k").alias("_k"),
-                   F.col("dst").alias("_next"), F.col("_vdeg").alias("_next_deg")), "adjacency")
-    edge_set = directed(edges).select(F.col("src").alias("_ea"), F.col("dst").alias("_eb"))
+    adj_k = (adj.join(F.broadcast(deg) if adj.count() <= max_broadcast_rows else deg, adj["dst"] == deg["_v"])
+             .select(F.col("src").alias("_cur"), F.col("k").alias("_k"),
+                     F.col("dst").alias("_next"), F.col("_vdeg").alias("_next_deg")))
+    adj_k = materialize(adj_k, "adjacency-degree")
+    adj_b = _bounded_broadcast(adj_k, max_broadcast_rows)
+    biased = not (p == 1.0 and q == 1.0)
+    edge_b = None
+    if biased:
+        edge_set = materialize(directed(edges).select(F.col("src").alias("_ea"), F.col("dst").alias("_eb")),
+                               "edge_set")
+        edge_b = _bounded_broadcast(edge_set, max_broadcast_rows)
     keep_cols = ["start", "walk_no", "prev", "cur", "cur_deg", "walk", "alive"]
     starts = vertices.select(F.col("drug_id").alias("start"))
     starts = starts.join(deg, starts["start"] == deg["_v"], "left")
@@ -290,61 +304,55 @@ def random_walks(vertices: DataFrame, edges: DataFrame, n_walks: int = 200, leng
                       F.col("_vdeg").alias("cur_deg"), F.array(F.col("start")).alias("walk"),
                       (F.coalesce(F.col("_vdeg"), F.lit(0)) > 0).alias("alive")), "walkers")
     w_max = max(1.0 / p, 1.0, 1.0 / q)
-    biased = not (p == 1.0 and q == 1.0)
-
-    def propose(frame: DataFrame, step: int, rnd: int) -> DataFrame:
-        u = unit_draw(seed, f"walk-{step}-{rnd}", "start", "walk_no")
-        prop = frame.withColumn("_kk", F.floor(u * F.col("cur_deg")).cast("bigint"))
-        return (prop.join(adj_k, (prop["cur"] == adj_k["_cur"]) & (prop["_kk"] == adj_k["_k"]))
-                .drop("_cur", "_k", "_kk"))
 
     def weight(frame: DataFrame) -> DataFrame:
-        linked = frame.join(edge_set, (frame["prev"] == edge_set["_ea"])
-                            & (frame["_next"] == edge_set["_eb"]), "left")
+        linked = frame.join(edge_b, (frame["prev"] == edge_b["_ea"]) & (frame["_next"] == edge_b["_eb"]), "left")
         w = (F.when(F.col("prev").isNull(), F.lit(w_max))
              .when(F.col("_next") == F.col("prev"), F.lit(1.0 / p))
              .when(F.col("_ea").isNotNull(), F.lit(1.0))
              .otherwise(F.lit(1.0 / q)))
         return linked.withColumn("_w", w).drop("_ea", "_eb")
 
-    def advance(frame: DataFrame) -> DataFrame:
-        return frame.select("start", "walk_no", F.col("cur").alias("prev"),
-                            F.col("_next").alias("cur"), F.col("_next_deg").alias("cur_deg"),
-                            F.concat("walk", F.array(F.col("_next"))).alias("walk"),
-                            F.lit(True).alias("alive"))
-
     for step in range(1, length):
-        done = walkers.filter(~F.col("alive"))
-        pending = walkers.filter(F.col("alive"))
-        moved_parts = []
-        if not biased:
-            moved_parts.append(advance(propose(pending, step, 0)))
-        else:
-            for rnd in range(rejection_rounds):
-                prop = weight(propose(pending, step, rnd))
-                accept = (unit_draw(seed, f"accept-{step}-{rnd}", "start", "walk_no") * F.lit(w_max)
-                          < F.col("_w"))
-                prop = prop.withColumn("_acc", accept)
-                moved_parts.append(advance(prop.filter("_acc")))
-                pending = prop.filter(~F.col("_acc")).select(*keep_cols)
+        f = (walkers.withColumn("_nxt", F.lit(None).cast("string"))
+             .withColumn("_nxt_deg", F.lit(None).cast("bigint")))
+        for rnd in range(rejection_rounds if biased else 1):
+            need = F.col("alive") & F.col("_nxt").isNull()
+            u = unit_draw(seed, f"walk-{step}-{rnd}", "start", "walk_no")
+            f = f.withColumn("_kk", F.when(need, F.floor(u * F.col("cur_deg")).cast("bigint")))
+            f = f.join(adj_b, (f["cur"] == adj_b["_cur"]) & (f["_kk"] == adj_b["_k"]), "left")
+            if biased:
+                f = weight(f).withColumn("_acc", F.col("_next").isNotNull() & (
+                    unit_draw(seed, f"accept-{step}-{rnd}", "start", "walk_no") * F.lit(w_max) < F.col("_w")))
+            else:
+                f = f.withColumn("_acc", F.col("_next").isNotNull())
+            acc = F.col("_acc")
+            f = (f.withColumn("_nxt", F.when(acc, F.col("_next")).otherwise(F.col("_nxt")))
+                 .withColumn("_nxt_deg", F.when(acc, F.col("_next_deg")).otherwise(F.col("_nxt_deg")))
+                 .drop("_cur", "_k", "_next", "_next_deg", "_kk", "_w", "_acc"))
+        if biased:
             # exact draw for walkers rejected in every round: expand their candidates
-            cand = weight(pending.join(adj_k, pending["cur"] == adj_k["_cur"]).drop("_cur", "_k"))
+            rest = f.filter(F.col("alive") & F.col("_nxt").isNull()).select("start", "walk_no", "prev", "cur")
+            cand = weight(rest.join(adj_b, rest["cur"] == adj_b["_cur"]))
             key = -F.log(F.greatest(unit_draw(seed, f"exact-{step}", "start", "walk_no", "_next"),
                                     F.lit(1e-300))) / F.col("_w")
-            best = (cand.withColumn("_key", key).groupBy("start", "walk_no")
-                    .agg(F.min_by(F.struct(*keep_cols, "_next", "_next_deg"), "_key").alias("b"))
-                    .select("b.*"))
-            moved_parts.append(advance(best))
-        moved = moved_parts[0]
-        for part in moved_parts[1:]:
-            moved = moved.unionByName(part)
-        stopped = moved.withColumn("alive", F.coalesce(F.col("cur_deg"), F.lit(0)) > 0)
-        walkers = done.select(*keep_cols).unionByName(stopped.select(*keep_cols))
-        # biased steps branch into accepted and rejected walkers, so each is
-        # written at once; uniform steps form a straight chain that is
-        # computed in one job and written every few steps
+            best = (cand.withColumn("_key", key).groupBy(F.col("start").alias("_bs"), F.col("walk_no").alias("_bw"))
+                    .agg(F.min_by(F.struct(F.col("_next").alias("n"), F.col("_next_deg").alias("d")),
+                                  "_key").alias("_best")))
+            f = (f.join(best, (f["start"] == best["_bs"]) & (f["walk_no"] == best["_bw"]), "left")
+                 .withColumn("_nxt", F.coalesce("_nxt", F.col("_best.n")))
+                 .withColumn("_nxt_deg", F.coalesce("_nxt_deg", F.col("_best.d")))
+                 .drop("_bs", "_bw", "_best"))
+        moved = F.col("_nxt").isNotNull()
+        walkers = f.select(
+            "start", "walk_no",
+            F.when(moved, F.col("cur")).otherwise(F.col("prev")).alias("prev"),
+            F.coalesce("_nxt", "cur").alias("cur"),
+            F.when(moved, F.col("_nxt_deg")).otherwise(F.col("cur_deg")).alias("cur_deg"),
+            F.when(moved, F.concat("walk", F.array("_nxt"))).otherwise(F.col("walk")).alias("walk"),
+            (moved & (F.coalesce(F.col("_nxt_deg"), F.lit(0)) > 0)).alias("alive"))
         if biased or step % checkpoint_every == 0 or step == length - 1:
-            walkers = materialize(walkers, "walkers")
+            walkers = materialize(walkers.select(*keep_cols), "walkers")
     return walkers.select("start", "walk_no", "walk")
 
 
