@@ -293,7 +293,7 @@ def tune_classifier(df: DataFrame, label: str = "label", col: str = "embedding",
     lr = LogisticRegression(featuresCol="_v", labelCol="_y", maxIter=50)
     grid = (ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0])
             .addGrid(lr.elasticNetParam, [0.0, 0.5]).build())
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed,
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed, parallelism=4,
                         evaluator=MulticlassClassificationEvaluator(labelCol="_y", metricName="accuracy"))
     model = cv.fit(data)
     rows = [(float(pm[lr.regParam]), float(pm[lr.elasticNetParam]), float(score))
