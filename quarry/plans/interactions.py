@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quarry.operators.relational import (exact_split, metric_rows, pairs_within_groups, unit_draw,
                                          with_row_index)
 from quarry.session import checkpoint_root, input_tag, job_dir
-from quarry.sources.snapshots import materialize
+from quarry.sources.snapshots import materialize, next_version_path, write_snapshot
 from quarry.sources.tables import read_table
 
 
@@ -445,11 +445,10 @@ def link_prediction(pairs: DataFrame, out_dir: str, seed: int = 42, test_share:
     test = feats.filter(F.col("split") == "test")
     model = RandomForestClassifier(featuresCol="fv", labelCol="y", numTrees=100, maxDepth=8,
                                    seed=seed).fit(train)
-    model.write().overwrite().save(f"{out_dir}/model")
+    model.write().save(next_version_path(pairs.sparkSession, f"{out_dir}/model"))
     pred = model.transform(test).select("drug_lo", "drug_hi", "label",
                                         F.col("prediction").cast("int").alias("prediction"))
-    pred.write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
-    pred = pred.sparkSession.read.parquet(f"{out_dir}/test_predictions")
+    pred = pred.sparkSession.read.parquet(write_snapshot(pred, f"{out_dir}/test_predictions"))
     return binary_metrics(pred, "label", "prediction")
 
 
@@ -481,8 +480,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{job_dir(spark, 'interaction_edges')}/{input_tag(data_dir)}"
-    interaction_edges(_pairs(spark, data_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(write_snapshot(interaction_edges(_pairs(spark, data_dir)), out))
 
 
 def run_interaction_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from quarry.functions.text import instruction
 from quarry.operators.relational import metric_rows, unit_draw
 from quarry.plans.vectors import split_dataset
 from quarry.session import input_tag, job_dir
+from quarry.sources.snapshots import write_snapshot
 from quarry.sources.tables import read_table
 
 NO_ANSWER = "No, the patient will not be readmitted."
@@ -30,8 +31,8 @@ def notes_instruction_dataset(notes: DataFrame, out_dir: str | None = None, seed
                      F.xxhash64("subject_id", "hadm_id", "note_text", "readmitted").alias("_key"))
     out = split_dataset(ex, "_key", seed=seed).drop("_key")
     if out_dir:
-        out.write.mode("overwrite").partitionBy("split").parquet(out_dir)
-        return notes.sparkSession.read.parquet(out_dir).select("subject_id", "hadm_id", "text", "split")
+        path = write_snapshot(out, out_dir, partition_by=["split"])
+        return notes.sparkSession.read.parquet(path).select("subject_id", "hadm_id", "text", "split")
     return out
 
 
@@ -61,8 +62,7 @@ def readmission_classifier(notes: DataFrame, out_dir: str, seed: int = 42, train
 
     kept = pred.select("subject_id", "hadm_id", "y", "prediction",
                        F.element_at(vector_to_array("probability"), 2).alias("score"))
-    kept.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    kept = notes.sparkSession.read.parquet(f"{out_dir}/predictions")
+    kept = notes.sparkSession.read.parquet(write_snapshot(kept, f"{out_dir}/predictions"))
     y, p = F.col("y"), F.col("prediction")
     m = kept.agg(F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
                  F.count_if((y == 1) & (p == 0)).alias("fn"), F.count_if((y == 0) & (p == 0)).alias("tn"))

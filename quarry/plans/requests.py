@@ -161,7 +161,7 @@ def run_status_feed(records: DataFrame, state_root: str, outbox_root: str,
     changes = status_changes(payloads, state)
     changes = changes.persist()
     batch = uuidlib.uuid4().hex
-    outbox(changes, domain).write.mode("overwrite").parquet(f"{outbox_root}/run={batch}")
+    outbox(changes, domain).write.parquet(f"{outbox_root}/run={batch}")
     write_snapshot(upsert(state, latest_state(changes)), state_root)
     result = changes.select(*CHANGE_COLUMNS)
     return result

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import day_name, parse_iso_date
 from quarry.operators.relational import top_k_per_group, total_by, with_row_index
 from quarry.session import job_dir
+from quarry.sources.snapshots import write_snapshot
 from quarry.sources.tables import read_table
 
 REPORT_YEARS = (2018, 2019, 2020)
@@ -153,7 +154,9 @@ def conform_ridership(raw: DataFrame) -> DataFrame:
 
 def load_ridership(raw: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
     """Write the typed ridership table partitioned by year, and the rejected
-    rows with their reason beside it; a rerun replaces both.
+    rows with their reason beside it, each as a new snapshot version: a rerun
+    replaces both for readers (who take the newest version) without writing
+    over the version being read.
 
     Rows are sorted by year and date within each task before the partitioned
     write, so each task streams one file per year and the files carry tight
@@ -166,13 +169,10 @@ def load_ridership(raw: DataFrame, table_dir: str, quarantine_dir: str) -> DataF
                     F.dayofweek("_date").cast("int").alias("weekday"),
                     F.col("hour").cast("int"), "origin", "destination",
                     F.col("trip_count").cast("bigint")))
-    (good.sortWithinPartitions("year", "ride_date")
-         .write.mode("overwrite").partitionBy("year").parquet(table_dir))
-    (conformed.filter(F.col("reject_reason").isNotNull())
-              .select(*raw.columns, "reject_reason")
-              .write.mode("overwrite").parquet(quarantine_dir))
-    spark = raw.sparkSession
-    return spark.read.parquet(table_dir).select(*LOADED_COLUMNS)
+    path = write_snapshot(good.sortWithinPartitions("year", "ride_date"), table_dir, partition_by=["year"])
+    write_snapshot(conformed.filter(F.col("reject_reason").isNotNull()).select(*raw.columns, "reject_reason"),
+                   quarantine_dir)
+    return raw.sparkSession.read.parquet(path).select(*LOADED_COLUMNS)
 
 
 def station_dimension(ridership: DataFrame) -> DataFrame:

@@ -89,17 +89,17 @@ def graph_edges(quotes: DataFrame, times: DataFrame) -> DataFrame:
 
 def load_station_graph(quotes: DataFrame, times: DataFrame, graph_dir: str) -> DataFrame:
     """Store the station graph: vertices are get-or-create (existing ones keep
-    their names, only new ids are added, as a new snapshot); edges replace the
-    edge table, partitioned by type.  Returns the edge table."""
+    their names, only new ids are added, as a new snapshot); edges are written
+    as a new snapshot of the edge table, partitioned by type.  Returns the
+    edge table."""
     spark = quotes.sparkSession
     vertices = station_vertices(quotes, times)
     existing = read_latest_snapshot(spark, f"{graph_dir}/vertices")
     if existing is not None:
         vertices = existing.unionByName(vertices.join(existing, "station_id", "left_anti"))
     write_snapshot(vertices, f"{graph_dir}/vertices")
-    graph_edges(quotes, times).write.mode("overwrite").partitionBy("type").parquet(
-        f"{graph_dir}/edges")
-    return spark.read.parquet(f"{graph_dir}/edges").select(*EDGE_COLUMNS)
+    path = write_snapshot(graph_edges(quotes, times), f"{graph_dir}/edges", partition_by=["type"])
+    return spark.read.parquet(path).select(*EDGE_COLUMNS)
 
 
 def station_fare_lookup(quotes: DataFrame, times: DataFrame) -> DataFrame:

@@ -117,8 +117,9 @@ def read_gray_images(spark: SparkSession, folder: str) -> DataFrame:
     return imgs.mapInPandas(to_grey, "path string, height int, width int, pixels array<int>")
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headered CSV with RFC-style quoting (no index column)."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Headered CSV with RFC-style quoting (no index column); by default the
+    path must not exist yet."""
     df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
@@ -126,9 +127,10 @@ def write_distributed(df: DataFrame, path: str, keys: Sequence[str], partitions:
                       sort: Sequence[str] = (), table: str | None = None) -> None:
     """Hash-distribute rows by key into ``partitions`` files, optionally
     sorted within each; with ``table`` the layout is recorded as a bucketed
-    catalog table so later joins on the key skip the shuffle."""
+    catalog table so later joins on the key skip the shuffle.  The path must
+    not exist yet."""
     if table:
-        writer = df.write.mode("overwrite").bucketBy(partitions, *keys)
+        writer = df.write.bucketBy(partitions, *keys)
         if sort:
             writer = writer.sortBy(*sort)
         writer.option("path", path).saveAsTable(table)
@@ -136,10 +138,13 @@ def write_distributed(df: DataFrame, path: str, keys: Sequence[str], partitions:
     out = df.repartition(partitions, *keys)
     if sort:
         out = out.sortWithinPartitions(*sort)
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
 
 
 def write_graph(vertices: DataFrame, edges: DataFrame, path: str, type_col: str = "type") -> None:
-    """A property graph as two tables; edges partitioned by their type."""
-    vertices.write.mode("overwrite").parquet(f"{path}/vertices")
-    edges.write.mode("overwrite").partitionBy(type_col).parquet(f"{path}/edges")
+    """A property graph as two tables (new snapshot versions); edges
+    partitioned by their type."""
+    from quarry.sources.snapshots import write_snapshot
+
+    write_snapshot(vertices, f"{path}/vertices")
+    write_snapshot(edges, f"{path}/edges", partition_by=[type_col])

@@ -1,41 +1,69 @@
 """Snapshot tables: each write is a new numbered version (v=0, v=1, ...) of a
-table folder, so a job never overwrites the version it is reading, and an
-interrupted write (no _SUCCESS marker) is never picked up."""
+table folder.  A job never overwrites or deletes the version it (or anyone)
+is reading; "replacing" a table means committing a newer version, and readers
+take the newest version that has its _SUCCESS marker, so an interrupted write
+is never picked up."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed snapshot number under ``root`` (v=N folders)."""
+def list_entries(spark: SparkSession, root: str) -> list[tuple[str, bool]]:
+    """(name, committed) of every entry directly under ``root``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
-        return None
-    versions = []
+        return []
+    out = []
     for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
-
-
-def write_snapshot(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next snapshot v=N+1 under ``root``; the snapshot
-    being read is never overwritten."""
-    latest = _latest_version(df.sparkSession, root)
-    path = f"{root}/v={0 if latest is None else latest + 1}"
-    df.write.mode("overwrite").parquet(path)
+        p = status.getPath()
+        out.append((p.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))))
+    return out
+
+
+def _version_numbers(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
+    committed, every = [], []
+    for name, ok in list_entries(spark, root):
+        if name.startswith("v=") and name[2:].isdigit():
+            every.append(int(name[2:]))
+            if ok:
+                committed.append(int(name[2:]))
+    return committed, every
+
+
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """A fresh v=N folder under ``root`` (beyond every existing one, committed
+    or not, so nothing is ever written over)."""
+    _, every = _version_numbers(spark, root)
+    return f"{root.rstrip('/')}/v={max(every) + 1 if every else 0}"
+
+
+def latest_version_path(spark: SparkSession, root: str) -> str | None:
+    committed, _ = _version_numbers(spark, root)
+    return f"{root.rstrip('/')}/v={max(committed)}" if committed else None
+
+
+def write_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
+                   options: Mapping[str, object] | None = None) -> str:
+    """Write ``df`` as the next version under ``root`` and return its path."""
+    path = next_version_path(df.sparkSession, root)
+    writer = df.write.format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path
 
 
-def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    latest = _latest_version(spark, root)
-    return None if latest is None else spark.read.parquet(f"{root}/v={latest}")
+def read_latest_snapshot(spark: SparkSession, root: str, fmt: str = "parquet",
+                         options: Mapping[str, object] | None = None) -> DataFrame | None:
+    """The newest committed version under ``root``, or None."""
+    path = latest_version_path(spark, root)
+    return None if path is None else spark.read.format(fmt).options(**(options or {})).load(path)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -57,6 +57,7 @@ def test_load_quarantines_bad_rows(spark, tmp_path):
     assert out.count() == 1
     again = R.load_ridership(df, str(tmp_path / "t"), str(tmp_path / "q"))
     assert again.count() == 1
-    q = spark.read.parquet(str(tmp_path / "q"))
+    from quarry.sources.snapshots import read_latest_snapshot
+    q = read_latest_snapshot(spark, str(tmp_path / "q"))
     assert q.count() == 3
     assert q.filter(F.col("reject_reason").isNull()).count() == 0
