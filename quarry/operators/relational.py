@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 ColumnLike = str | Column
 
 
@@ -76,11 +78,12 @@ def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_inde
     """Number rows 0, 1, 2, ... in ``order``, optionally restarting per group.
 
     Rows are range-partitioned on (group, order) and sorted within each
-    partition, so every partition holds a contiguous run of the order.  A small
-    table of per-partition counts (one row per partition and group present in
-    it) gives each partition its starting offset; it is bounded by the number
-    of partitions plus groups and is broadcast back.  No single task ever sees
-    more than one range of the data, unlike a global ``row_number``.
+    partition, so every partition holds a contiguous run of the order.  This
+    frame is checkpointed: its rows and the per-partition counts taken from it
+    (one row per partition and group present in it) then come from the same
+    ranges, which Spark would otherwise sample anew for each.  The counts give
+    each partition its starting offset.  No single task ever sees more than one
+    range of the data, unlike a global ``row_number``.
     ``total_name`` adds the size of the row's group (or of the whole frame).
     """
     spark = df.sparkSession
@@ -92,6 +95,8 @@ def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_inde
                 .withColumn("__ri_pid", F.spark_partition_id())
                 .withColumn("__ri_local", F.monotonically_increasing_id()
                             - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint()
     keys = ["__ri_pid", *partition_by]
     counts = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("__ri_n"),
                                        F.min("__ri_local").alias("__ri_first"))
@@ -105,7 +110,7 @@ def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_inde
     cond_all = cond[0]
     for c in cond[1:]:
         cond_all = cond_all & c
-    out = ranged.join(F.broadcast(offsets), on=cond_all)
+    out = ranged.join(offsets, on=cond_all)
     extra = [(F.col("__ri_offset") + F.col("__ri_local") - F.col("__ri_first")).alias(name)]
     if total_name:
         extra.append(F.col("__ri_total").alias(total_name))

@@ -3,6 +3,7 @@ shared folder where jobs write their tables, quarantines and checkpoints."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -31,14 +32,16 @@ def build_session(master: str | None = None, app_name: str = "quarry",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is read as is.
-    Only when it is unset (a laptop or a test) is a private folder created and
-    registered, so that checkpoints and job outputs have somewhere to go.
+    On a cluster this setting must point at shared storage; without it the jobs
+    stop with an error, because executors cannot read each other's folders.
+    Only a local session, where all run on one machine, gets a private folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="quarry-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
