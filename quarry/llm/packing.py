@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import bits_for, running_total, settle, values_frame, whole_text
+from quarry.llm.common import bits_for, running_total, settle, whole_text
 from quarry.llm.tokens import WholeTextTokenizer, tokenizer_path
 from quarry.sources.tables import read_table
 
@@ -103,8 +104,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     width = {n: -(-c // CELLS) for n, c in counts.items()}
     slots = [(*s, width[s[0]], cell) for s in plan_best_fit(counts, capacity)
              for cell in range(s[1] // width[s[0]], (s[2] - 1) // width[s[0]] + 1)]
-    plan = values_frame(pieces.sparkSession, [(n, "bigint") for n in ("length", "_from", "_to", "_first", "offset", "_width", "_cell")], slots)
-    widths = values_frame(pieces.sparkSession, [("length", "bigint"), ("_width", "bigint")], list(width.items()))
+    table = lambda names, rows: pieces.sparkSession.createDataFrame(pa.table(dict(zip(names, np.array(rows, np.int64).T, strict=True))))
+    plan = table(["length", "_from", "_to", "_first", "offset", "_width", "_cell"], slots)
+    widths = table(["length", "_width"], list(width.items()))
     order = F.pmod(F.xxhash64(F.lit("slot"), "_row"), F.lit(1 << 32))
     ranked = (running_total(pieces.withColumn("_order", order), ["length"], "_order", F.lit(1), "_rank", 32, bits_for(max(counts.values())))
               .join(F.broadcast(widths), "length").withColumn("_cell", F.floor(F.col("_rank") / F.col("_width"))))
