@@ -8,10 +8,12 @@ The join is set up so that related sets share work:
   too few shingles cannot be similar to any other and leaves.
 * The others are indexed under their rarest shingles: two similar sets must
   share one of them, by their number.
+* Lists are read by position: where a shingle lies too late in either set to be
+  the first that similar sets share, the pair is skipped.
 * Each list of the index has a leader.  The other sets of the list are compared
   with it first; those similar to it take over its group, and lists that lie in
   one group are skipped.  Only pairs from different groups are still compared
-  one by one, if their sizes allow a link.
+  one by one.
 
 So a group of thousands of near copies costs about one comparison each.
 """
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -128,7 +130,7 @@ def _shared(messages: pd.DataFrame) -> pd.DataFrame:
 
 
 def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each set's shared shingles, sorted, and those it is indexed under."""
+    """Each set's shared shingles, sorted, those it is indexed under and the place of the first of them among all its shingles, rarest first."""
     for batch in batches:
         rows = []
         for doc_id, n, parts in zip(batch["doc_id"], batch["n_shingles"], batch["parts"], strict=True):
@@ -137,8 +139,8 @@ def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rarest = shingles[np.lexsort((shingles, sets))]
             # A similar set lacks at most a quarter of these shingles.  The unshared ones come first.
             keys = rarest[: max(0, n // 4 + 1 - (n - len(shingles)))]
-            rows.append((doc_id, n, np.sort(shingles).tobytes(), keys.view(np.int64)))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "shingles", "keys"])
+            rows.append((doc_id, n, np.sort(shingles).tobytes(), keys.view(np.int64), n - len(shingles)))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "shingles", "keys", "first_place"])
 
 
 def similar(a: bytes, b: bytes, n_a: int, n_b: int) -> bool:
@@ -179,6 +181,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("group")).withColumnRenamed("a", "doc_id")
 
 
+def _can_start(a: str, b: str) -> Column:
+    """Whether a shingle with these places can be the first, rarest one that two
+    similar sets share: what is left of both from there on must hold 3/7 of
+    their sizes' sum.  Other places of the index lists are skipped."""
+    return F.least(F.col(a)["left"], F.col(b)["left"]) * 7 >= (F.col(a)["n_shingles"] + F.col(b)["n_shingles"]) * 3
+
+
 def _grouped(posts: DataFrame, links: DataFrame) -> DataFrame:
     """``posts`` with each set's group, without the lists that lie in one group."""
     posts = posts.join(connected_groups(links), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
@@ -206,21 +215,23 @@ def similar_groups(docs: DataFrame, leader_rounds: int = 2) -> DataFrame:
              .groupBy("owner").applyInPandas(_shared, "doc_id bigint, n bigint, shingles binary, sets binary"))
     sets = settle(parts.groupBy("doc_id").agg(F.sum("n").alias("n"), F.collect_list(F.struct("shingles", "sets")).alias("parts"))
                   .join(entries.select(F.col("entry").alias("doc_id"), "n_shingles"), "doc_id").filter(F.col("n") * 4 >= F.col("n_shingles") * 3)
-                  .mapInPandas(_indexed, "doc_id bigint, n_shingles bigint, shingles binary, keys array<bigint>"))
-    posts = settle(sets.select("doc_id", "n_shingles", F.explode("keys").alias("key")).withColumn("group", F.col("doc_id")))
+                  .mapInPandas(_indexed, "doc_id bigint, n_shingles bigint, shingles binary, keys array<bigint>, first_place bigint"))
+    posts = settle(sets.select("doc_id", "n_shingles", "first_place", F.posexplode("keys").alias("_i", "key"))
+                   .select("key", "doc_id", F.struct("n_shingles", (F.col("n_shingles") - F.col("first_place") - F.col("_i")).alias("left")).alias("place"),
+                           F.col("doc_id").alias("group")))
 
     links = None
     for _ in range(leader_rounds):
-        leaders = posts.groupBy("key").agg(F.min(F.struct("group", "doc_id")).alias("_leader"))
-        pairs = (posts.join(leaders, "key").filter(F.col("group") != F.col("_leader.group"))
+        leaders = posts.groupBy("key").agg(F.min(F.struct("group", "doc_id", "place")).alias("_leader")).withColumn("_leader_place", F.col("_leader.place"))
+        pairs = (posts.join(leaders, "key").filter((F.col("group") != F.col("_leader.group")) & _can_start("place", "_leader_place"))
                  .groupBy(F.col("doc_id").alias("a"), F.col("_leader.doc_id").alias("b")).count()
                  .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
         found = _links(pairs, sets)
         links = settle(found if links is None else links.unionAll(found))
         posts = _grouped(posts.drop("group"), links)
-    one, other = posts.select("key", F.col("doc_id").alias("a"), F.col("group").alias("_ga"), F.col("n_shingles").alias("_na")), posts.select(
-        "key", F.col("doc_id").alias("b"), F.col("group").alias("_gb"), F.col("n_shingles").alias("_nb"))
-    crossing = (one.join(other, "key").filter("_ga < _gb AND greatest(_na, _nb) * 3 <= least(_na, _nb) * 4").select("a", "b").distinct())
+    side = lambda x: posts.select("key", F.col("doc_id").alias(x), F.col("group").alias(f"_group_{x}"), F.col("place").alias(f"_place_{x}"))
+    crossing = (side("a").join(side("b"), "key").filter("_group_a < _group_b").filter(_can_start("_place_a", "_place_b"))
+                .select("a", "b").distinct())
     groups = connected_groups(links.unionAll(_links(crossing, sets)))
     return (summary.join(entries, same, "left").join(groups.withColumnRenamed("doc_id", "entry"), "entry", "left")
             .select("doc_id", "n_shingles", F.coalesce("group", "entry", "doc_id").alias("component_id")))
