@@ -8,7 +8,9 @@ and the regression corrects for n-grams that come together.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -66,6 +68,20 @@ class NgramModel:
         return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[self.present(text)].sum(), -35, 35))))
 
 
+def _text_counts(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all texts and how many texts hold each, counted a hundred texts at a time."""
+    grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    texts = iter(texts)
+    while part := [distinct_ngrams(t) for t in islice(texts, 100)]:
+        new, n = np.unique(np.concatenate(part), return_counts=True)
+        merged = np.union1d(grams, new)
+        total = np.zeros(len(merged), np.int64)
+        total[np.searchsorted(merged, grams)] += counts
+        total[np.searchsorted(merged, new)] += n
+        grams, counts = merged, total
+    return grams, counts
+
+
 def fit_ngram_model(texts: list[str], toxic: np.ndarray, max_features: int = 50_000, least_toxic_texts: int = 3,
                     penalty: float = 1e-3, steps: int = 400) -> NgramModel:
     """Fit on texts in memory.  Candidates are the n-grams of at least
@@ -77,23 +93,21 @@ def fit_ngram_model(texts: list[str], toxic: np.ndarray, max_features: int = 50_
     prior = float(np.log((n_toxic + 1) / (n_clean + 1)))
     if not n_toxic or not n_clean:
         return NgramModel(np.zeros(0, np.uint64), np.zeros(0), prior)
-    grams, in_toxic = np.unique(np.concatenate([distinct_ngrams(t) for t, y in zip(texts, toxic, strict=True) if y]), return_counts=True)
+    grams, in_toxic = _text_counts(t for t, y in zip(texts, toxic, strict=True) if y)
     often = in_toxic >= least_toxic_texts
     model = NgramModel(grams[often], np.zeros(int(often.sum())), prior)
     in_toxic, in_clean = in_toxic[often], np.zeros(len(model.features))
-    rows = [model.present(t) for t in texts]
-    for r, y in zip(rows, toxic, strict=True):
+    for text, y in zip(texts, toxic, strict=True):
         if not y:
-            in_clean[r] += 1
+            in_clean[model.present(text)] += 1
     ratio = np.log((in_toxic + 1) / (n_toxic + 2)) - np.log((in_clean + 1) / (n_clean + 2))
     significance = np.abs(ratio) / np.sqrt(1 / (in_toxic + 1) + 1 / (in_clean + 1))
     kept = np.sort(np.argsort(-significance, kind="stable")[:max_features])
     kept = kept[significance[kept] > 3]
-    place = np.full(len(ratio), -1)
-    place[kept] = np.arange(len(kept))
-    rows = [place[r][place[r] >= 0] for r in rows]
+    model = NgramModel(model.features[kept], np.zeros(len(kept)), prior)
+    rows = [model.present(t).astype(np.int32) for t in texts]
     weights, intercept = _regress(rows, toxic, ratio[kept], prior, penalty, steps)
-    return NgramModel(model.features[kept], weights * ratio[kept], intercept)
+    return NgramModel(model.features, weights * ratio[kept], intercept)
 
 
 def _regress(rows: list[np.ndarray], toxic: np.ndarray, values: np.ndarray, intercept: float,
