@@ -20,7 +20,7 @@ So a group of thousands of near copies costs about one comparison each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,7 +41,7 @@ BYTE_CODES[[9, 10, 11, 12, 13, 32]] = 0
 OWNER_SHINGLES, CHUNK_BYTES = 2_000_000, 4 << 20
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
+def mix_bits(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(29))
 
@@ -57,7 +57,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     first = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), BASE))
-    return _mix(np.add.reduceat(codes[inside] * powers[place], first))
+    return mix_bits(np.add.reduceat(codes[inside] * powers[place], first))
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -69,7 +69,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     h = words[: len(words) - width + 1] + np.uint64(width)
     for i in range(1, width):
         h = h * BASE + words[i: len(words) - width + 1 + i]
-    return np.unique(_mix(h))
+    return np.unique(mix_bits(h))
 
 
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,12 +77,19 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["_text"], strict=True):
             s = shingle_set(text)
-            rows.append((doc_id, len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(_mix(s).sum(dtype=np.uint64).view(np.int64))))
+            rows.append((doc_id, len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(mix_bits(s).sum(dtype=np.uint64).view(np.int64))))
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum_a", "sum_b"])
 
 
-def _to_owners(owners: int):
-    """Messages (owner, doc_ids, counts, shingles): the sets of some documents, cut by owner."""
+def text_sets(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    return ((doc_id, shingle_set(text)) for doc_id, text in zip(batch["doc_id"], batch["_text"], strict=True))
+
+
+MESSAGE = "owner int, doc_ids binary, counts binary, shingles binary"
+
+
+def to_owners(owners: int, sets_of: Callable[[pd.DataFrame], Iterator[tuple[int, np.ndarray]]]):
+    """Messages (owner, doc_ids, counts, shingles): the sorted sets of hashes of some documents, cut by owner."""
     def pack(docs: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
         shingles, doc = np.concatenate(sets), np.repeat(np.array(docs, np.int64), [len(s) for s in sets])
         owner = ((shingles >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int32)
@@ -99,9 +106,9 @@ def _to_owners(owners: int):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         docs, sets, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["_text"], strict=True):
+            for doc_id, hashes in sets_of(batch):
                 docs.append(doc_id)
-                sets.append(shingle_set(text))
+                sets.append(hashes)
                 held += len(sets[-1]) * 8
                 if held >= CHUNK_BYTES * 4:
                     yield pack(docs, sets)
@@ -112,7 +119,7 @@ def _to_owners(owners: int):
     return send
 
 
-def _shared(messages: pd.DataFrame) -> pd.DataFrame:
+def shared_hashes(messages: pd.DataFrame) -> pd.DataFrame:
     """Of one owner's shingles, those of several sets: per set, the shingles and how many sets hold each."""
     doc = np.concatenate([np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.int32)) for d, c in zip(messages["doc_ids"], messages["counts"], strict=True)])
     shingles = np.concatenate([np.frombuffer(s, np.uint64) for s in messages["shingles"]])
@@ -211,8 +218,8 @@ def similar_groups(docs: DataFrame, leader_rounds: int = 2) -> DataFrame:
     rest = settle(summary.join(entries, same, "left").filter("entry IS NULL OR entry <> doc_id").select("doc_id"))
     total = entries.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     parts = (join_by_size(texts, rest, "doc_id", "left_anti", rest.count(), 16)
-             .mapInPandas(_to_owners(max(1, -(-total // OWNER_SHINGLES))), "owner int, doc_ids binary, counts binary, shingles binary")
-             .groupBy("owner").applyInPandas(_shared, "doc_id bigint, n bigint, shingles binary, sets binary"))
+             .mapInPandas(to_owners(max(1, -(-total // OWNER_SHINGLES)), text_sets), MESSAGE)
+             .groupBy("owner").applyInPandas(shared_hashes, "doc_id bigint, n bigint, shingles binary, sets binary"))
     sets = settle(parts.groupBy("doc_id").agg(F.sum("n").alias("n"), F.collect_list(F.struct("shingles", "sets")).alias("parts"))
                   .join(entries.select(F.col("entry").alias("doc_id"), "n_shingles"), "doc_id").filter(F.col("n") * 4 >= F.col("n_shingles") * 3)
                   .mapInPandas(_indexed, "doc_id bigint, n_shingles bigint, shingles binary, keys array<bigint>, first_place bigint"))
