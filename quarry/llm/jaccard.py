@@ -37,8 +37,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 BYTE_CODES[[9, 10, 11, 12, 13, 32]] = 0
-#: Shingles per owner, and bytes of text handled at a time.
-OWNER_SHINGLES, CHUNK_BYTES = 2_000_000, 4 << 20
+#: Shingles per owner, and bytes of hashes that a task gathers before it sends them.
+OWNER_SHINGLES, CHUNK_BYTES = 1_000_000, 4 << 20
 
 
 def mix_bits(h: np.ndarray) -> np.ndarray:
@@ -110,7 +110,7 @@ def to_owners(owners: int, sets_of: Callable[[pd.DataFrame], Iterator[tuple[int,
                 docs.append(doc_id)
                 sets.append(hashes)
                 held += len(sets[-1]) * 8
-                if held >= CHUNK_BYTES * 4:
+                if held >= CHUNK_BYTES:
                     yield pack(docs, sets)
                     docs, sets, held = [], [], 0
         if held:

@@ -27,7 +27,7 @@ def attribute_tokens(token_ends: np.ndarray, section_ends: np.ndarray, rule: str
     sections in the same text.  A token that overlaps several sections goes to
     the ``first`` or ``last`` of them, or to the one with ``most`` of it (the
     earliest, if several are equal).  Crossing tokens are counted where they went."""
-    starts = np.concatenate([[0], token_ends[:-1]])
+    starts = np.concatenate([[0], token_ends])[:-1].astype(np.int64)
     first = np.searchsorted(section_ends, starts, side="right")
     last = np.searchsorted(section_ends, token_ends, side="left")
     to = {"first": first, "last": last, "most": first.copy()}[rule]
