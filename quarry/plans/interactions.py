@@ -363,7 +363,7 @@ def node_embeddings(walks: DataFrame, dim: int = 64, window: int = 10, seed: int
     from pyspark.ml.functions import vector_to_array
 
     spark = walks.sparkSession
-    n = partitions or max(1, min(8, int(spark.sparkContext.defaultParallelism)))
+    n = partitions or 8
     model = Word2Vec(vectorSize=dim, windowSize=window, minCount=1, seed=seed, numPartitions=n,
                      maxIter=1, inputCol="walk", outputCol="_v").fit(walks)
     return model.getVectors().select(F.col("word").alias("drug_id"),

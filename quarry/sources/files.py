@@ -120,7 +120,8 @@ def read_gray_images(spark: SparkSession, folder: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headered CSV with RFC-style quoting (no index column); by default the
     path must not exist yet."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    (df.write.mode(mode).option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_distributed(df: DataFrame, path: str, keys: Sequence[str], partitions: int,
