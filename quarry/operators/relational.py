@@ -155,6 +155,32 @@ def pairs_within_groups(df: DataFrame, key: str, item: str, chunk: int = 1024) -
     return joined.select(F.col("_k").alias(key), F.col("_a").alias("a"), F.col("_b").alias("b"))
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node of ``edges`` (a, b), two columns of whole
+    numbers; ``component`` is the smallest node that links reach.
+
+    Each round links the larger neighbours of a node, then the smaller ones, to
+    its smallest neighbour, until every component is a star around its smallest
+    node.  Long chains shrink by a factor in each round instead of one hop.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.filter("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+    links = links.distinct().checkpoint()
+    while True:
+        both = links.union(links.select("lo", "hi")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("to"))
+        outer = both.join(least, "node").filter("other > node").select(F.col("other").alias("hi"), F.col("to").alias("lo"))
+        least = outer.groupBy("hi").agg(F.min("lo").alias("to"))
+        inner = outer.join(least, "hi").filter("lo > to").select(F.col("lo").alias("hi"), F.col("to").alias("lo"))
+        links = inner.union(least).distinct().checkpoint()
+        several = links.groupBy("hi").count().filter("count > 1")
+        inside = links.join(links.select(F.col("hi").alias("lo")), "lo", "left_semi")
+        if several.isEmpty() and inside.isEmpty():
+            break
+    centres = links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return links.toDF("node", "component").union(centres)
+
+
 def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """Exact median of the non-null values per group (the middle value, or the
     mean of the two middle values).  Values are range-partitioned and

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import slug
+from quarry.session import input_tag, job_dir
 from quarry.sources.snapshots import read_latest_snapshot, write_snapshot  # re-exported for callers
 from quarry.sources.tables import read_table
 
@@ -125,14 +126,14 @@ def status_changes(snapshots: DataFrame, state: DataFrame | None = None) -> Data
     return out.drop(*[c for c in ("_su", "_ss", "_sa") if c in out.columns])
 
 
-def outbox(changes_with_payload: DataFrame, domain: str = "example.org") -> DataFrame:
-    """One notification row per change; nothing is sent."""
+def outbox(changes_with_payload: DataFrame, domain: str = "example.org", *extra: str) -> DataFrame:
+    """One notification row per change, with any ``extra`` columns; nothing is sent."""
     ids = F.array("requestor", "client_sponsor_id", "alt_contact_id")
     recipients = F.array_sort(F.array_distinct(F.transform(
         F.filter(ids, lambda x: x.isNotNull() & (x != "")), lambda x: F.concat(x, F.lit("@" + domain)))))
     return changes_with_payload.select(
         "uuid", "fetched_at", "status", "next_status", slug(F.col("status"), "_task").alias("template_key"),
-        recipients.alias("recipients"), "project_name", "priority", "requested_date", "estimate_type")
+        recipients.alias("recipients"), "project_name", "priority", "requested_date", "estimate_type", *extra)
 
 
 def latest_state(changes: DataFrame) -> DataFrame:
@@ -154,14 +155,15 @@ def run_status_feed(records: DataFrame, state_root: str, outbox_root: str,
     """One poll of the status feed: find changes against the stored status,
     append their outbox rows, and upsert the stored status as a new snapshot
     (the snapshot being read is never overwritten).  A rerun over the same
-    polls finds no new change.  Returns the changes found."""
+    polls finds no new change.  Returns the changes found.  The outbox table also
+    keeps each change's previous status."""
     spark = records.sparkSession
     state = read_latest_snapshot(spark, state_root)
     payloads = request_payloads(complete_requests(records))
     changes = status_changes(payloads, state)
     changes = changes.persist()
     batch = uuidlib.uuid4().hex
-    outbox(changes, domain).write.parquet(f"{outbox_root}/run={batch}")
+    outbox(changes, domain, "previous_status").write.parquet(f"{outbox_root}/run={batch}")
     write_snapshot(upsert(state, latest_state(changes)), state_root)
     result = changes.select(*CHANGE_COLUMNS)
     return result
@@ -181,22 +183,25 @@ def run_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_payloads(complete_requests(_records(spark, data_dir)))
 
 
-def run_status_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from quarry.session import job_dir
+def _poll(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Poll the folder's request records into their stored tables, which every
+    run over the same folder shares; returns the outbox and the status table."""
+    base = f"{job_dir(spark, 'status_feed')}/{input_tag(data_dir)}"
+    run_status_feed(_records(spark, data_dir), f"{base}/state", f"{base}/outbox")
+    return spark.read.parquet(f"{base}/outbox").drop("run"), read_latest_snapshot(spark, f"{base}/state")
+
 
-    base = f"{job_dir(spark, 'status_feed')}/{uuidlib.uuid4().hex}"
-    changes = run_status_feed(_records(spark, data_dir), f"{base}/state", f"{base}/outbox")
-    return changes
+def run_status_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All changes stored so far, after one more poll."""
+    return _poll(spark, data_dir)[0].select(*CHANGE_COLUMNS)
 
 
 def run_request_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    payloads = request_payloads(complete_requests(_records(spark, data_dir)))
-    return outbox(status_changes(payloads))
+    return _poll(spark, data_dir)[0].drop("previous_status")
 
 
 def run_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    payloads = request_payloads(complete_requests(_records(spark, data_dir)))
-    return latest_state(status_changes(payloads))
+    return _poll(spark, data_dir)[1]
 
 
 def run_listed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

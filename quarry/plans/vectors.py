@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.knn import nearest_neighbours, radius_pairs
-from quarry.operators.relational import exact_split, stable_hash, unit_draw, with_row_index
+from quarry.operators.relational import connected_components, exact_split, stable_hash, unit_draw, with_row_index
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
@@ -139,16 +139,17 @@ def reduce_svd(vectors: DataFrame, col: str = "embedding", variance: float = 0.8
 
 # ---- clustering --------------------------------------------------------------------
 
-def _nearest_center(col: str, centers: np.ndarray) -> Column:
+def _nearest_center(col: str, centers: np.ndarray, own: str | None = None) -> Column:
+    """Number of the nearest centre; among equally near ones ``own``, if given, else the first."""
     cs = [F.array(*[F.lit(float(v)) for v in c]) for c in centers]
     dists = F.array(*[F.aggregate(F.zip_with(col, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
                                   lambda acc, x: acc + x) for c in cs])
     best = F.array_min(dists)
-    return (F.array_position(dists, best) - 1).cast("int")
+    first = (F.array_position(dists, best) - 1).cast("int")
+    return F.when(F.get(dists, F.col(own)) == best, F.col(own)).otherwise(first) if own else first
 
 
-def cluster_kmeans(vectors: DataFrame, k: int = 3, col: str = "embedding", seed: int = 42,
-                   max_refine: int = 50) -> DataFrame:
+def cluster_kmeans(vectors: DataFrame, k: int = 3, col: str = "embedding", seed: int = 42) -> DataFrame:
     """k-means clusters, refined by Lloyd steps until the assignment is a
     fixed point (every vector is nearest to its own cluster's mean)."""
     from pyspark.ml.clustering import KMeans
@@ -158,19 +159,18 @@ def cluster_kmeans(vectors: DataFrame, k: int = 3, col: str = "embedding", seed:
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(data)
     centers = np.array([np.array(c) for c in model.clusterCenters()])
     assigned = data.withColumn("cluster", _nearest_center(col, centers))
-    for _ in range(max_refine):
+    changed = 1
+    while changed:
         assigned = _checkpointed(assigned)
         means = (assigned.select("cluster", F.posexplode(col).alias("i", "x"))
                  .groupBy("cluster", "i").agg(F.avg("x").alias("m")).collect())
         new_centers = centers.copy()
         for r in means:
             new_centers[r["cluster"], r["i"]] = r["m"]
-        nxt = assigned.withColumn("_new", _nearest_center(col, new_centers))
+        nxt = assigned.withColumn("_new", _nearest_center(col, new_centers, "cluster"))
         changed = nxt.filter(F.col("_new") != F.col("cluster")).count()
         centers = new_centers
         assigned = nxt.drop("cluster").withColumnRenamed("_new", "cluster")
-        if changed == 0:
-            break
     return assigned.drop("_v", "row")
 
 
@@ -192,12 +192,12 @@ def select_cluster_count(vectors: DataFrame, ks: Sequence[int] = (2, 3, 4, 5, 6,
 
 
 def cluster_density(vectors: DataFrame, eps: float = 1.0, min_points: int = 5,
-                    col: str = "embedding", id_col: str = "vec_id", max_rounds: int = 100) -> DataFrame:
+                    col: str = "embedding", id_col: str = "vec_id") -> DataFrame:
     """DBSCAN: core points have at least ``min_points`` points (themselves
     included) within ``eps``; connected cores form a cluster numbered by its
     smallest id; border points join the smallest-numbered adjacent cluster;
     the rest are noise (-1).  Neighbourhoods come from a blocked radius join
-    and components from iterated minimum-label propagation over core edges."""
+    and the clusters are the connected components of the core points."""
     pts = with_row_ids(vectors)
     pairs = _checkpointed(radius_pairs(pts, eps, vec_col=col))
     counts = pairs.groupBy(F.col("a_row").alias("row")).agg(F.count(F.lit(1)).alias("_nb"))
@@ -209,18 +209,10 @@ def cluster_density(vectors: DataFrame, eps: float = 1.0, min_points: int = 5,
     edges = (pairs.join(core_rows.select(F.col("row").alias("a_row")), "a_row", "left_semi")
              .join(core_rows.select(F.col("row").alias("b_row")), "b_row", "left_semi")
              .select("a_row", "b_row"))
-    labels = core_rows.select("row", F.col("_id").alias("label"))
-    for _ in range(max_rounds):
-        nb = (edges.join(labels.select(F.col("row").alias("b_row"), F.col("label").alias("_l")), "b_row")
-              .groupBy(F.col("a_row").alias("row")).agg(F.min("_l").alias("_m")))
-        new = (labels.join(nb, "row", "left")
-               .select("row", F.least("label", F.coalesce("_m", F.col("label"))).alias("label")))
-        new = _checkpointed(new)
-        changed = new.join(labels.select("row", F.col("label").alias("_old")), "row") \
-            .filter(F.col("label") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
+    groups = connected_components(edges.toDF("a", "b")).toDF("row", "_g")
+    grouped = core_rows.join(groups, "row", "left").withColumn("_g", F.coalesce("_g", "row"))
+    numbers = grouped.groupBy("_g").agg(F.min("_id").alias("label"))
+    labels = _checkpointed(grouped.join(numbers, "_g").select("row", "label"))
     border = (pairs.join(core.filter(~F.col("is_core")).select(F.col("row").alias("a_row")), "a_row", "left_semi")
               .join(labels.select(F.col("row").alias("b_row"), F.col("label").alias("_l")), "b_row")
               .groupBy(F.col("a_row").alias("row")).agg(F.min("_l").alias("_bl")))

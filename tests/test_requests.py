@@ -25,6 +25,11 @@ def test_matches_duckdb(spark, run, sql, folder):
     assert_same_rows(run(spark, d), d, sql)
 
 
+def test_polling_the_same_records_again_changes_nothing(spark, sf001):
+    for run in (Q.run_status_feed_job, Q.run_request_outbox, Q.run_request_state):
+        assert sorted(map(str, run(spark, sf001).collect())) == sorted(map(str, run(spark, sf001).collect()))
+
+
 def test_polls_in_several_runs_give_the_same_state(spark, sf001, tmp_path):
     recs = spark.read.parquet(f"{sf001}/request_records.parquet")
     cut = recs.agg(F.expr("percentile_approx(fetched_at, 0.5)")).first()[0]

@@ -81,6 +81,13 @@ def test_density_clusters_match_brute_force(spark, emb):
     assert got == _dbscan(x, ids, eps, 5)
 
 
+def test_a_long_chain_is_one_density_cluster(spark):
+    chain = spark.range(260).selectExpr("id + 7 AS vec_id", "array(cast(id AS float), 0f) AS embedding")
+    far = spark.createDataFrame([(1, [900.0, 0.0])], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.cluster for r in V.cluster_density(chain.union(far), eps=1.0, min_points=2).collect()}
+    assert got == {1: -1} | {i + 7: 7 for i in range(260)}
+
+
 def test_split_sizes(spark):
     docs = spark.range(101).withColumnRenamed("id", "doc_id")
     got = {r.split: r["count"] for r in V.split_dataset(docs, "doc_id").groupBy("split").count().collect()}
