@@ -10,9 +10,9 @@ The join is set up so that related sets share work:
   share one of them, by their number.
 * Lists are read by position: where a shingle lies too late in either set to be
   the first that similar sets share, the pair is skipped.
-* Each list of the index has a leader.  The other sets of the list are compared
-  with it first; those similar to it take over its group, and lists that lie in
-  one group are skipped.  Only pairs from different groups are still compared
+* Each list of the index has a leader, another one in each of a few rounds.  The
+  other sets of the list are compared with it first; groups that a similar pair
+  connects become one, and lists that lie in one group are skipped.  Only pairs from different groups are still compared
   one by one.
 
 So a group of thousands of near copies costs about one comparison each.
@@ -202,7 +202,7 @@ def _grouped(posts: DataFrame, links: DataFrame) -> DataFrame:
     return settle(posts.join(mixed, "key"))
 
 
-def similar_groups(docs: DataFrame, leader_rounds: int = 2) -> DataFrame:
+def similar_groups(docs: DataFrame, leader_rounds: int = 4) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
     Documents link when their sets of five-word shingles have a Jaccard measure
@@ -228,8 +228,10 @@ def similar_groups(docs: DataFrame, leader_rounds: int = 2) -> DataFrame:
                            F.col("doc_id").alias("group")))
 
     links = None
-    for _ in range(leader_rounds):
-        leaders = posts.groupBy("key").agg(F.min(F.struct("group", "doc_id", "place")).alias("_leader")).withColumn("_leader_place", F.col("_leader.place"))
+    for turn in range(leader_rounds):
+        # Another order in each round: a leader at the edge of its group would keep the group from growing.
+        order = F.xxhash64(F.lit(turn), "doc_id")
+        leaders = posts.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "group", "place")).alias("_leader")).withColumn("_leader_place", F.col("_leader.place"))
         pairs = (posts.join(leaders, "key").filter((F.col("group") != F.col("_leader.group")) & _can_start("place", "_leader_place"))
                  .groupBy(F.col("doc_id").alias("a"), F.col("_leader.doc_id").alias("b")).count()
                  .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
