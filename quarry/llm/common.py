@@ -32,6 +32,12 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def gathered(df: DataFrame, rows: int, rows_per_task: int = 50_000) -> DataFrame:
+    """``df``, of about ``rows`` small rows, in as many partitions as they fill.
+    Before a shuffle or a checkpoint this saves a file or two for each empty one."""
+    return df.coalesce(max(8, -(-rows // rows_per_task)))
+
+
 def join_by_size(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str,
                  small_rows: int, row_bytes: int) -> DataFrame:
     """Join, copying ``small`` to the executors only if its counted size is

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from quarry.llm.common import join_by_size, settle, whole_text
+from quarry.llm.common import gathered, join_by_size, settle, whole_text
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -172,19 +172,20 @@ def connected_groups(links: DataFrame) -> DataFrame:
     they name.  Links are drawn anew to the smallest neighbour, which halves long
     chains, until nothing changes."""
     links = settle(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
-    before = None
+    rows, before = links.count(), None
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = (both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct()
+        lowest = gathered(both, 2 * rows).groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = gathered(gathered(large, rows).distinct(), rows)
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
-                 .select("l.*").filter("a <> b").distinct())
-        links = settle(small)
+                 .select("l.*").filter("a <> b"))
+        links = settle(gathered(gathered(small, 2 * rows).distinct(), rows))
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        before = state
+        rows, before = state[0], state
     return links.groupBy("a").agg(F.min("b").alias("group")).withColumnRenamed("a", "doc_id")
 
 
