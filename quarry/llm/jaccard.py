@@ -88,11 +88,16 @@ def text_sets(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
 MESSAGE = "owner int, doc_ids binary, counts binary, shingles binary"
 
 
+def owner_of(hashes: np.ndarray, owners: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int32)
+
+
 def to_owners(owners: int, sets_of: Callable[[pd.DataFrame], Iterator[tuple[int, np.ndarray]]]):
-    """Messages (owner, doc_ids, counts, shingles): the sorted sets of hashes of some documents, cut by owner."""
+    """Messages (owner, doc_ids, counts, shingles): the hashes of some documents,
+    cut by owner.  Where a document has rows of hashes, the first of each row decides."""
     def pack(docs: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
         shingles, doc = np.concatenate(sets), np.repeat(np.array(docs, np.int64), [len(s) for s in sets])
-        owner = ((shingles >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int32)
+        owner = owner_of(shingles.reshape(len(shingles), -1)[:, 0], owners)
         order = np.argsort(owner, kind="stable")
         shingles, doc, owner = shingles[order], doc[order], owner[order]
         edges = np.searchsorted(owner, np.arange(owners + 1))
@@ -109,7 +114,7 @@ def to_owners(owners: int, sets_of: Callable[[pd.DataFrame], Iterator[tuple[int,
             for doc_id, hashes in sets_of(batch):
                 docs.append(doc_id)
                 sets.append(hashes)
-                held += len(sets[-1]) * 8
+                held += sets[-1].nbytes
                 if held >= CHUNK_BYTES:
                     yield pack(docs, sets)
                     docs, sets, held = [], [], 0

@@ -1,14 +1,16 @@
 """Removing long passages that an earlier document has already.
 
 A passage of 50 bytes or more is looked for in two exchanges of hashes, so that
-only suspicious places are compared at full resolution:
+only doubtful places are compared at full resolution:
 
-* Each 50-byte window is represented by the smallest hash among its 20-byte
-  strings.  Neighbouring windows mostly share it, so a text has few of these
-  anchors, and equal windows have equal anchors.  Owners of hash ranges find
-  the anchors that several documents have.
-* Only windows with such an anchor are hashed and sent, to owners who answer
-  with a bitmap: which of them start in an earlier document too.
+* Each 50-byte window is represented by its anchor, the smallest hash among its
+  20-byte strings.  Neighbouring windows mostly share it, so a text falls into
+  few stretches of windows with one anchor, and equal windows have equal anchors.
+  Owners of anchors compare whole stretches: one that an earlier document has too
+  is settled, and so is an anchor that always comes with the same stretch.
+* What is left are the edges of repeated passages.  There, the first holder of
+  each stretch sends its windows' hashes to owners, who answer with a bitmap:
+  which of them start in an earlier document too.
 
 Whole copies of an earlier text are known from exact deduplication and send nothing.
 """
@@ -22,14 +24,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import settle, whole_text
+from quarry.llm.common import join_by_size, settle, whole_text
 from quarry.llm.exact_dedup import find_duplicates
-from quarry.llm.jaccard import BASE, MESSAGE, mix_bits, shared_hashes, to_owners
+from quarry.llm.jaccard import BASE, MESSAGE, mix_bits, owner_of, to_owners
 from quarry.sources.tables import read_table
 
 WINDOW, GRAM = 50, 20
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 OWNER_HASHES = 3_000_000
+#: What an owner says of a stretch: an earlier document has it, or its windows must be compared.
+REPEATED, DOUBTFUL = 1, 2
 
 
 def rolling_hashes(codes: np.ndarray, width: int) -> np.ndarray:
@@ -58,21 +62,62 @@ def windows_and_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return rolling_hashes(codes, WINDOW), low
 
 
-def _suspicious(text: bytes, parts: list | None) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows with a shared anchor."""
-    if parts is None or not len(parts):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows' hashes; how many windows each stretch has; each stretch's anchor and a hash of its bytes."""
     windows, anchors = windows_and_anchors(text)
-    starts = np.flatnonzero(np.isin(anchors, np.concatenate([np.frombuffer(p, np.uint64) for p in parts])))
-    return starts, windows[starts]
+    at = np.arange(len(windows))
+    run = np.maximum.accumulate(np.where(np.diff(anchors, prepend=~anchors[:1]) != 0, at, 0))
+    first = np.flatnonzero((at - run) % WINDOW == 0)  # the first and the last window cover a stretch
+    n = np.diff(first, append=len(windows))
+    content = mix_bits((windows[first] * BASE + windows[first + n - 1]) * BASE + n.astype(np.uint64))
+    return windows, n, np.stack([anchors[first], content], axis=1)
 
 
-def _anchor_sets(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-    return ((doc_id, np.unique(windows_and_anchors(text)[1])) for doc_id, text in zip(batch["doc_id"], batch["_text"], strict=True))
+def _stretch_sets(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    return ((doc_id, stretches(text)[2]) for doc_id, text in zip(batch["doc_id"], batch["_text"], strict=True))
 
 
-def _window_sets(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-    return ((doc_id, np.unique(_suspicious(text, parts)[1])) for doc_id, text, parts in zip(batch["doc_id"], batch["_text"], batch["parts"], strict=True))
+def _judge(messages: pd.DataFrame) -> pd.DataFrame:
+    """For every document's stretches at one owner, in their order, REPEATED, DOUBTFUL or 0; nothing if all are 0."""
+    ids = np.concatenate([np.frombuffer(d, np.int64) for d in messages["doc_ids"]])
+    counts = np.concatenate([np.frombuffer(c, np.int32) for c in messages["counts"]])
+    anchor, content = np.concatenate([np.frombuffer(s, np.uint64).reshape(-1, 2) for s in messages["shingles"]]).T
+    doc = np.repeat(ids, counts)
+    order = np.lexsort((doc, content, anchor))
+    anchor, content, doc = anchor[order], content[order], doc[order]
+    new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+    new_stretch = new_anchor | np.concatenate([[True], content[1:] != content[:-1]])
+    holder = doc[np.maximum.accumulate(np.where(new_stretch, np.arange(len(doc)), 0))]
+    starts = np.flatnonzero(new_anchor)
+    mixed = (np.add.reduceat(new_stretch.astype(np.int64), starts) > 1) & (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts))
+    states = np.empty(len(doc), np.uint8)
+    states[order] = np.where(doc > holder, REPEATED, np.where(np.repeat(mixed, np.diff(starts, append=len(doc))), DOUBTFUL, 0))
+    edges = np.concatenate([[0], np.cumsum(counts)])
+    rows = [(i, messages["owner"].iloc[0], states[a:b].tobytes(), bool((states[a:b] == DOUBTFUL).any()))
+            for i, a, b in zip(ids, edges, edges[1:], strict=False) if states[a:b].any()]
+    return pd.DataFrame(rows, columns=["doc_id", "owner", "states", "doubtful"])
+
+
+def _window_states(text: bytes, parts: list | None, owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows' hashes, and what the owners said of the stretch that each is in."""
+    windows, n, pairs = stretches(text)
+    owner = owner_of(pairs[:, 0], owners)
+    order = np.argsort(owner, kind="stable")
+    states = np.zeros(len(n), np.uint8)
+    for part in parts if parts is not None else []:
+        at = np.searchsorted(owner, part["owner"], sorter=order)
+        said = np.frombuffer(part["states"], np.uint8)
+        states[order[at: at + len(said)]] = said
+    return windows, np.repeat(states, n)
+
+
+def _doubtful_windows(owners: int):
+    def sets(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        for doc_id, text, parts in zip(batch["doc_id"], batch["_text"], batch["parts"], strict=True):
+            windows, states = _window_states(text, parts, owners)
+            yield doc_id, np.unique(windows[states == DOUBTFUL])
+
+    return sets
 
 
 def _earlier(messages: pd.DataFrame) -> pd.DataFrame:
@@ -91,29 +136,37 @@ def _earlier(messages: pd.DataFrame) -> pd.DataFrame:
                          "bitmap": [np.packbits(doc[a:b] > first[a:b]).tobytes() for a, b in zip(edges, edges[1:], strict=False)]})
 
 
-def _kept_parts(text: bytes, parts: list | None, answers: list | None, copy: bool) -> list[tuple[int, int]]:
+def _kept_parts(text: bytes, parts: list | None, answers: list | None, copy: bool, owners: int) -> list[tuple[int, int]]:
     """(start, end) of what stays of the text."""
     if copy and len(text) >= WINDOW:
         return []
-    starts, hashes = _suspicious(text, parts)
-    if not len(starts) or answers is None:
+    if parts is None or not len(text):
         return [(0, len(text))] if text else []
-    flags = np.concatenate([np.unpackbits(np.frombuffer(a["bitmap"], np.uint8))[: a["n"]] for a in sorted(answers, key=lambda a: a["owner"])])
-    repeated = starts[flags[np.searchsorted(np.unique(hashes), hashes)] == 1]
-    cover = np.bincount(repeated, minlength=len(text) + 1) - np.bincount(repeated + WINDOW, minlength=len(text) + 1)
+    windows, states = _window_states(text, parts, owners)
+    repeated = states == REPEATED
+    if answers is not None:
+        flags = np.concatenate([np.unpackbits(np.frombuffer(a["bitmap"], np.uint8))[: a["n"]] for a in sorted(answers, key=lambda a: a["owner"])])
+        doubtful = np.flatnonzero(states == DOUBTFUL)
+        hashes = windows[doubtful]
+        repeated[doubtful] = flags[np.searchsorted(np.unique(hashes), hashes)] == 1
+    starts = np.flatnonzero(repeated)
+    cover = np.bincount(starts, minlength=len(text) + 1) - np.bincount(starts + WINDOW, minlength=len(text) + 1)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], np.cumsum(cover)[:-1] == 0, [False]]).astype(np.int8)))
     return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text, parts, answers, copy in zip(batch["doc_id"], batch["_text"], batch["parts"], batch["answers"], batch["copy"], strict=True):
-            spans = _kept_parts(text, parts, answers, bool(copy))
-            kept = b"".join([text[a:b] for a, b in spans])
-            gaps = np.diff([0, *[x for span in spans for x in span], len(text)])[::2]
-            rows.append((doc_id, len(text), len(text) - len(kept), int((gaps > 0).sum()), kept))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(owners: int):
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, parts, answers, copy in zip(batch["doc_id"], batch["_text"], batch["parts"], batch["answers"], batch["copy"], strict=True):
+                spans = _kept_parts(text, parts, answers, bool(copy), owners)
+                kept = b"".join([text[a:b] for a, b in spans])
+                gaps = np.diff([0, *[x for span in spans for x in span], len(text)])[::2]
+                rows.append((doc_id, len(text), len(text) - len(kept), int((gaps > 0).sum()), kept))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return cut
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -131,16 +184,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = settle(copies.join(first, "keep_id").filter("doc_id > _first").select("doc_id", F.lit(True).alias("copy")))
     n_bytes = texts.agg(F.coalesce(F.sum(F.octet_length("_text")), F.lit(0))).first()[0]
     owners = max(1, n_bytes // (8 * OWNER_HASHES))
-    originals = texts.join(copies, "doc_id", "left_anti")
-    anchors = settle(originals.mapInPandas(to_owners(owners, _anchor_sets), MESSAGE)
-                     .groupBy("owner").applyInPandas(shared_hashes, "doc_id bigint, n bigint, shingles binary, sets binary")
-                     .groupBy("doc_id").agg(F.collect_list("shingles").alias("parts")))
-    answers = settle(texts.join(anchors, "doc_id").mapInPandas(to_owners(owners, _window_sets), MESSAGE)
+    originals = join_by_size(texts, copies.drop("copy"), "doc_id", "left_anti", copies.count(), 16)
+    judged = settle(originals.mapInPandas(to_owners(owners, _stretch_sets), MESSAGE)
+                    .groupBy("owner").applyInPandas(_judge, "doc_id bigint, owner int, states binary, doubtful boolean")
+                    .groupBy("doc_id").agg(F.collect_list(F.struct("owner", "states")).alias("parts"), F.max("doubtful").alias("doubtful")))
+    answers = settle(texts.join(judged.filter("doubtful"), "doc_id").mapInPandas(to_owners(owners, _doubtful_windows(owners)), MESSAGE)
                      .groupBy("owner").applyInPandas(_earlier, "doc_id bigint, owner int, n int, bitmap binary")
                      .groupBy("doc_id").agg(F.collect_list(F.struct("owner", "n", "bitmap")).alias("answers")))
-    facts = anchors.join(answers, "doc_id").unionByName(copies, allowMissingColumns=True)
+    facts = judged.drop("doubtful").join(answers, "doc_id", "left").unionByName(copies, allowMissingColumns=True)
     return (texts.join(facts, "doc_id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
-            .mapInPandas(_cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
+            .mapInPandas(_cut(owners), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
