@@ -9,7 +9,8 @@ The join is set up so that related sets share work:
 * The others are indexed under their rarest shingles: two similar sets must
   share one of them, by their number.
 * Lists are read by position: where a shingle lies too late in either set to be
-  the first that similar sets share, the pair is skipped.
+  the first that similar sets share, the pair is skipped.  So is one whose sets
+  differ too much by a bitmap of 256 parities.
 * Each list of the index has a leader, another one in each of a few rounds.  The
   other sets of the list are compared with it first; groups that a similar pair
   connects become one, and lists that lie in one group are skipped.  Only pairs from different groups are still compared
@@ -37,6 +38,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 BYTE_CODES[[9, 10, 11, 12, 13, 32]] = 0
+PARITY = ["odd_0", "odd_1", "odd_2", "odd_3"]
 #: Shingles per owner, and bytes of hashes that a task gathers before it sends them.
 OWNER_SHINGLES, CHUNK_BYTES = 1_000_000, 4 << 20
 
@@ -142,7 +144,8 @@ def shared_hashes(messages: pd.DataFrame) -> pd.DataFrame:
 
 
 def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each set's shared shingles, sorted, those it is indexed under and the place of the first of them among all its shingles, rarest first."""
+    """Each set's shared shingles, sorted, those it is indexed under and the place of the first of them among
+    all its shingles, rarest first; and for 256 classes of shingles, whether it has an odd number of them."""
     for batch in batches:
         rows = []
         for doc_id, n, parts in zip(batch["doc_id"], batch["n_shingles"], batch["parts"], strict=True):
@@ -151,8 +154,9 @@ def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rarest = shingles[np.lexsort((shingles, sets))]
             # A similar set lacks at most a quarter of these shingles.  The unshared ones come first.
             keys = rarest[: max(0, n // 4 + 1 - (n - len(shingles)))]
-            rows.append((doc_id, n, np.sort(shingles).tobytes(), keys.view(np.int64), n - len(shingles)))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "shingles", "keys", "first_place"])
+            odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1
+            rows.append((doc_id, n, np.sort(shingles).tobytes(), keys.view(np.int64), n - len(shingles), *np.packbits(odd).view(np.int64)))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "shingles", "keys", "first_place", *PARITY])
 
 
 def similar(a: bytes, b: bytes, n_a: int, n_b: int) -> bool:
@@ -194,11 +198,18 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("group")).withColumnRenamed("a", "doc_id")
 
 
-def _can_start(a: str, b: str) -> Column:
-    """Whether a shingle with these places can be the first, rarest one that two
-    similar sets share: what is left of both from there on must hold 3/7 of
-    their sizes' sum.  Other places of the index lists are skipped."""
-    return F.least(F.col(a)["left"], F.col(b)["left"]) * 7 >= (F.col(a)["n_shingles"] + F.col(b)["n_shingles"]) * 3
+def _can_match(a: str, b: str) -> Column:
+    """Whether two sets can be similar and have the shingle with these places as
+    the first, rarest one that they share.  What is left of both from there on must
+    hold 3/7 of their sizes' sum, and at most 1/7 of that sum may be in one set only:
+    the shingles that no other set has and, at least, one of each class that is odd
+    in one set and even in the other.  Other places of the index lists are skipped."""
+    a, b = F.col(a), F.col(b)
+    size = a["n_shingles"] + b["n_shingles"]
+    apart = a["first_place"] + b["first_place"]
+    for c in PARITY:
+        apart += F.bit_count(a[c].bitwiseXOR(b[c]))
+    return (F.least(a["left"], b["left"]) * 7 >= size * 3) & (apart * 7 <= size)
 
 
 def _grouped(posts: DataFrame, links: DataFrame) -> DataFrame:
@@ -228,9 +239,10 @@ def similar_groups(docs: DataFrame, leader_rounds: int = 4) -> DataFrame:
              .groupBy("owner").applyInPandas(shared_hashes, "doc_id bigint, n bigint, shingles binary, sets binary"))
     sets = settle(parts.groupBy("doc_id").agg(F.sum("n").alias("n"), F.collect_list(F.struct("shingles", "sets")).alias("parts"))
                   .join(entries.select(F.col("entry").alias("doc_id"), "n_shingles"), "doc_id").filter(F.col("n") * 4 >= F.col("n_shingles") * 3)
-                  .mapInPandas(_indexed, "doc_id bigint, n_shingles bigint, shingles binary, keys array<bigint>, first_place bigint"))
-    posts = settle(sets.select("doc_id", "n_shingles", "first_place", F.posexplode("keys").alias("_i", "key"))
-                   .select("key", "doc_id", F.struct("n_shingles", (F.col("n_shingles") - F.col("first_place") - F.col("_i")).alias("left")).alias("place"),
+                  .mapInPandas(_indexed, "doc_id bigint, n_shingles bigint, shingles binary, keys array<bigint>, first_place bigint, "
+                               + ", ".join(f"{c} bigint" for c in PARITY)))
+    posts = settle(sets.select("doc_id", "n_shingles", "first_place", *PARITY, F.posexplode("keys").alias("_i", "key"))
+                   .select("key", "doc_id", F.struct("n_shingles", "first_place", (F.col("n_shingles") - F.col("first_place") - F.col("_i")).alias("left"), *PARITY).alias("place"),
                            F.col("doc_id").alias("group")))
 
     links = None
@@ -238,14 +250,14 @@ def similar_groups(docs: DataFrame, leader_rounds: int = 4) -> DataFrame:
         # Another order in each round: a leader at the edge of its group would keep the group from growing.
         order = F.xxhash64(F.lit(turn), "doc_id")
         leaders = posts.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "group", "place")).alias("_leader")).withColumn("_leader_place", F.col("_leader.place"))
-        pairs = (posts.join(leaders, "key").filter((F.col("group") != F.col("_leader.group")) & _can_start("place", "_leader_place"))
+        pairs = (posts.join(leaders, "key").filter((F.col("group") != F.col("_leader.group")) & _can_match("place", "_leader_place"))
                  .groupBy(F.col("doc_id").alias("a"), F.col("_leader.doc_id").alias("b")).count()
                  .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
         found = _links(pairs, sets)
         links = settle(found if links is None else links.unionAll(found))
         posts = _grouped(posts.drop("group"), links)
     side = lambda x: posts.select("key", F.col("doc_id").alias(x), F.col("group").alias(f"_group_{x}"), F.col("place").alias(f"_place_{x}"))
-    crossing = (side("a").join(side("b"), "key").filter("_group_a < _group_b").filter(_can_start("_place_a", "_place_b"))
+    crossing = (side("a").join(side("b"), "key").filter("_group_a < _group_b").filter(_can_match("_place_a", "_place_b"))
                 .select("a", "b").distinct())
     groups = connected_groups(links.unionAll(_links(crossing, sets)))
     return (summary.join(entries, same, "left").join(groups.withColumnRenamed("doc_id", "entry"), "entry", "left")
