@@ -108,6 +108,19 @@ def test_mix_meets_targets(docs, texts, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_keeps_small_sources(spark):
+    # one large source and 300 of one or two documents each
+    rows = spark.range(2300).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 1800, "large").otherwise(F.concat(F.lit("s"), F.col("id") % 300)).alias("source"),
+        F.when(F.col("id") < 1800, F.repeat(F.lit("w "), F.lit(2000))).otherwise("a few words only").alias("text"))
+    mix = mixing.mix_sources(rows, spark.createDataFrame([("large", 1e5)], "source string, weight double")).toPandas()
+    of = mix.groupby("source").agg(taken=("taken", "sum"), target=("target", "first"), copies=("copies", "sum"))
+    assert len(of) == 301 and ((of["taken"] - of["target"]).abs() <= 1).all() and (of["copies"] > 0).all()
+    assert set(mixing.mixed_documents(rows).select("source").distinct().toPandas()["source"]) == set(of.index)
+    spread = np.histogram(mix[(mix["source"] != "large") & (mix["taken"] > 0)]["place"], 10, (0, 1))[0]
+    assert spread.min() > 0.5 * spread.mean()
+
+
 def test_shards_are_even(spark, nothing):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 7 + 1).alias("n"), F.when(F.col("id") % 3 > 0, F.lit(5.0)).alias("hot"))
     got = sharding.shard_documents(rows, {"hot": F.col("hot"), "n": F.col("n")}, F.col("n"), shards=6).toPandas()
