@@ -13,12 +13,14 @@ hub's degree where the result does not require it:
   index (an equi-join), not from a Cartesian product;
 * random walks pick neighbours by index from a numbered adjacency table, so a
   step costs one equi-join per walker instead of expanding every candidate;
-  biased (p, q) steps use rejection sampling with an exact fallback.
+  biased (p, q) steps use rejection sampling.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -263,97 +265,76 @@ def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def random_walks(vertices: DataFrame, edges: DataFrame, n_walks: int = 200, length: int = 30,
-                 p: float = 1.0, q: float = 1.0, seed: int = 42, rejection_rounds: int = 4,
-                 checkpoint_every: int = 5, max_broadcast_rows: int = 5_000_000) -> DataFrame:
-    """Second-order biased random walks (node2vec): from the current vertex,
-    returning to the previous one has weight 1/p, moving to a common
-    neighbour weight 1, and moving elsewhere weight 1/q.
-
-    Every draw is a hash of (seed, walk, step, round), so walks are
-    reproducible whatever the partitioning.  The numbered adjacency (with each
-    neighbour's degree) is written once; a step proposes a uniform neighbour
-    with one equi-join on (vertex, index) and, for biased walks, accepts it
-    with probability weight / max weight, retrying the rejected walkers in the
-    same chain of joins.  Walkers still rejected after ``rejection_rounds``
-    draw exactly from their expanded candidate list.  Walks stop early at a
-    vertex without neighbours.  The adjacency and edge lookups are broadcast
-    only below a counted size.  Walker tables are written to the shared
-    checkpoint folder (every step for biased walks, every few steps for
-    uniform ones), which cuts the lineage.  Returns (start, walk_no, walk).
+def walk_variants(vertices: DataFrame, edges: DataFrame, variants: Sequence[tuple[float, float]],
+                  n_walks: int = 200, length: int = 30, seed: int = 42, tries: int = 4,
+                  max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Second-order biased random walks (node2vec) for every (p, q) of
+    ``variants``: from the current vertex, returning to the previous one has
+    weight 1/p, moving to a common neighbour weight 1, and moving elsewhere
+    weight 1/q.
+
+    All walkers move together.  In a turn each one draws up to ``tries``
+    uniform neighbours from the numbered adjacency and takes the first that it
+    accepts, with probability weight / max weight; a walker that accepts none
+    stays and draws again in the next turn, so the steps follow the weights
+    exactly and no neighbour list is expanded.  Every draw is a hash of (seed,
+    variant, walk, turn, try), so walks are reproducible whatever the
+    partitioning.  A turn writes one row per walker to the shared checkpoint
+    folder, which cuts the lineage; the walks are put together from these rows
+    at the end.  The adjacency and edge lookups are broadcast only below a
+    counted size.  A vertex without neighbours has walks of itself alone.
+    Returns (p, q, start, walk_no, walk).
     """
+    spark = vertices.sparkSession
     adj = materialize(numbered_adjacency(edges), "adjacency")
     deg = adj.select(F.col("src").alias("_v"), F.col("deg").alias("_vdeg")).distinct()
     adj_k = (adj.join(F.broadcast(deg) if adj.count() <= max_broadcast_rows else deg, adj["dst"] == deg["_v"])
-             .select(F.col("src").alias("_cur"), F.col("k").alias("_k"),
+             .select(F.col("src").alias("cur"), F.col("k").alias("_k"),
                      F.col("dst").alias("_next"), F.col("_vdeg").alias("_next_deg")))
-    adj_k = materialize(adj_k, "adjacency-degree")
-    adj_b = _bounded_broadcast(adj_k, max_broadcast_rows)
-    biased = not (p == 1.0 and q == 1.0)
-    edge_b = None
-    if biased:
-        edge_set = materialize(directed(edges).select(F.col("src").alias("_ea"), F.col("dst").alias("_eb")),
-                               "edge_set")
-        edge_b = _bounded_broadcast(edge_set, max_broadcast_rows)
-    keep_cols = ["start", "walk_no", "prev", "cur", "cur_deg", "walk", "alive"]
-    starts = vertices.select(F.col("drug_id").alias("start"))
-    starts = starts.join(deg, starts["start"] == deg["_v"], "left")
-    walkers = materialize(
-        starts.select("start", F.explode(F.sequence(F.lit(0), F.lit(n_walks - 1))).alias("walk_no"),
-                      F.lit(None).cast("string").alias("prev"), F.col("start").alias("cur"),
-                      F.col("_vdeg").alias("cur_deg"), F.array(F.col("start")).alias("walk"),
-                      (F.coalesce(F.col("_vdeg"), F.lit(0)) > 0).alias("alive")), "walkers")
-    w_max = max(1.0 / p, 1.0, 1.0 / q)
-
-    def weight(frame: DataFrame) -> DataFrame:
-        linked = frame.join(edge_b, (frame["prev"] == edge_b["_ea"]) & (frame["_next"] == edge_b["_eb"]), "left")
-        w = (F.when(F.col("prev").isNull(), F.lit(w_max))
-             .when(F.col("_next") == F.col("prev"), F.lit(1.0 / p))
-             .when(F.col("_ea").isNotNull(), F.lit(1.0))
-             .otherwise(F.lit(1.0 / q)))
-        return linked.withColumn("_w", w).drop("_ea", "_eb")
-
-    for step in range(1, length):
-        f = (walkers.withColumn("_nxt", F.lit(None).cast("string"))
-             .withColumn("_nxt_deg", F.lit(None).cast("bigint")))
-        for rnd in range(rejection_rounds if biased else 1):
-            need = F.col("alive") & F.col("_nxt").isNull()
-            u = unit_draw(seed, f"walk-{step}-{rnd}", "start", "walk_no")
-            f = f.withColumn("_kk", F.when(need, F.floor(u * F.col("cur_deg")).cast("bigint")))
-            f = f.join(adj_b, (f["cur"] == adj_b["_cur"]) & (f["_kk"] == adj_b["_k"]), "left")
-            if biased:
-                f = weight(f).withColumn("_acc", F.col("_next").isNotNull() & (
-                    unit_draw(seed, f"accept-{step}-{rnd}", "start", "walk_no") * F.lit(w_max) < F.col("_w")))
-            else:
-                f = f.withColumn("_acc", F.col("_next").isNotNull())
-            acc = F.col("_acc")
-            f = (f.withColumn("_nxt", F.when(acc, F.col("_next")).otherwise(F.col("_nxt")))
-                 .withColumn("_nxt_deg", F.when(acc, F.col("_next_deg")).otherwise(F.col("_nxt_deg")))
-                 .drop("_cur", "_k", "_next", "_next_deg", "_kk", "_w", "_acc"))
-        if biased:
-            # exact draw for walkers rejected in every round: expand their candidates
-            rest = f.filter(F.col("alive") & F.col("_nxt").isNull()).select("start", "walk_no", "prev", "cur")
-            cand = weight(rest.join(adj_b, rest["cur"] == adj_b["_cur"]))
-            key = -F.log(F.greatest(unit_draw(seed, f"exact-{step}", "start", "walk_no", "_next"),
-                                    F.lit(1e-300))) / F.col("_w")
-            best = (cand.withColumn("_key", key).groupBy(F.col("start").alias("_bs"), F.col("walk_no").alias("_bw"))
-                    .agg(F.min_by(F.struct(F.col("_next").alias("n"), F.col("_next_deg").alias("d")),
-                                  "_key").alias("_best")))
-            f = (f.join(best, (f["start"] == best["_bs"]) & (f["walk_no"] == best["_bw"]), "left")
-                 .withColumn("_nxt", F.coalesce("_nxt", F.col("_best.n")))
-                 .withColumn("_nxt_deg", F.coalesce("_nxt_deg", F.col("_best.d")))
-                 .drop("_bs", "_bw", "_best"))
-        moved = F.col("_nxt").isNotNull()
-        walkers = f.select(
-            "start", "walk_no",
-            F.when(moved, F.col("cur")).otherwise(F.col("prev")).alias("prev"),
-            F.coalesce("_nxt", "cur").alias("cur"),
-            F.when(moved, F.col("_nxt_deg")).otherwise(F.col("cur_deg")).alias("cur_deg"),
-            F.when(moved, F.concat("walk", F.array("_nxt"))).otherwise(F.col("walk")).alias("walk"),
-            (moved & (F.coalesce(F.col("_nxt_deg"), F.lit(0)) > 0)).alias("alive"))
-        if biased or step % checkpoint_every == 0 or step == length - 1:
-            walkers = materialize(walkers.select(*keep_cols), "walkers")
-    return walkers.select("start", "walk_no", "walk")
+    adj_b = _bounded_broadcast(materialize(adj_k, "adjacency-degree"), max_broadcast_rows)
+    linked = adj.select(F.col("src").alias("prev"), F.col("dst").alias("_next"), F.lit(True).alias("_common"))
+    linked = _bounded_broadcast(linked, max_broadcast_rows)
+
+    walk, state = ["p", "q", "start", "walk_no"], ["step", "prev", "cur", "cur_deg"]
+    p, q = F.col("p"), F.col("q")
+    w_max = F.greatest(1 / p, F.lit(1.0), 1 / q)
+    weight = (F.when(F.col("prev").isNull() | (F.col("cur_deg") == 1), w_max)
+              .when(F.col("_next") == F.col("prev"), 1 / p)
+              .when(F.col("_common"), 1.0).otherwise(1 / q))
+    pairs = F.array(*[F.struct(F.lit(float(a)).alias("p"), F.lit(float(b)).alias("q")) for a, b in variants])
+    walkers = (vertices.select(F.col("drug_id").alias("start")).join(deg, F.col("start") == F.col("_v"), "left")
+               .select("*", F.explode(pairs).alias("_pq"))
+               .select("_pq.*", "start", F.explode(F.sequence(F.lit(0), F.lit(n_walks - 1))).alias("walk_no"),
+                       F.lit(0).alias("step"), F.lit(None).cast("string").alias("prev"), F.col("start").alias("cur"),
+                       F.coalesce("_vdeg", F.lit(0)).cast("bigint").alias("cur_deg"), F.lit(True).alias("moved")))
+    steps = f"{checkpoint_root(spark)}/quarry/materialized/walks-{uuid.uuid4().hex}"
+
+    turn = 0
+    while True:
+        walkers = spark.read.parquet(write_snapshot(walkers, steps))
+        moving = walkers.filter((F.col("step") < length - 1) & (F.col("cur_deg") > 0))
+        if turn >= length - 1 and moving.isEmpty():
+            break
+        turn += 1
+        more = F.when((p == 1) & (q == 1), 0).otherwise(tries - 1)
+        drawn = (moving.select(*walk, *state, F.explode(F.sequence(F.lit(0), more)).alias("_try"))
+                 .withColumn("_k", F.floor(unit_draw(seed, f"walk-{turn}", *walk, "_try") * F.col("cur_deg")).cast("bigint"))
+                 .join(adj_b, ["cur", "_k"]).join(linked, ["prev", "_next"], "left"))
+        accepted = unit_draw(seed, f"accept-{turn}", *walk, "_try") * w_max < weight
+        moved = F.col("_to").isNotNull()
+        walkers = (drawn.groupBy(*walk, *state).agg(F.min(F.when(accepted, F.struct("_try", "_next", "_next_deg"))).alias("_to"))
+                   .select(*walk, (F.col("step") + moved.cast("int")).alias("step"),
+                           F.when(moved, F.col("cur")).otherwise(F.col("prev")).alias("prev"),
+                           F.coalesce("_to._next", "cur").alias("cur"),
+                           F.coalesce("_to._next_deg", "cur_deg").alias("cur_deg"), moved.alias("moved")))
+    return (spark.read.parquet(steps).filter("moved").groupBy(*walk)
+            .agg(F.array_sort(F.collect_list(F.struct("step", "cur")))["cur"].alias("walk")))
+
+
+def random_walks(vertices: DataFrame, edges: DataFrame, n_walks: int = 200, length: int = 30,
+                 p: float = 1.0, q: float = 1.0, seed: int = 42) -> DataFrame:
+    """The walks of one variant (see :func:`walk_variants`): (start, walk_no, walk)."""
+    return walk_variants(vertices, edges, [(p, q)], n_walks, length, seed).select("start", "walk_no", "walk")
 
 
 def node_embeddings(walks: DataFrame, dim: int = 64, window: int = 10, seed: int = 42,
@@ -521,12 +502,12 @@ def run_multimodal_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_random_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _pairs(spark, data_dir)
-    return random_walks(graph_vertices(pairs), simple_edges(pairs), n_walks=200, length=30)
+    return walk_variants(graph_vertices(pairs), simple_edges(pairs), [(1.0, 1.0), (1.0, 0.5)], n_walks=200, length=30)
 
 
 def run_node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _pairs(spark, data_dir)
-    walks = random_walks(graph_vertices(pairs), simple_edges(pairs), n_walks=200, length=30)
+    walks = random_walks(graph_vertices(pairs), simple_edges(pairs), n_walks=200, length=30, q=0.5)
     return node_embeddings(walks, dim=64, window=10)
 
 

@@ -71,6 +71,15 @@ def test_biased_walks_prefer_outward_moves(spark):
     assert total > 0 and back / total < 0.3
 
 
+def test_both_walk_variants(spark, tmp_path):
+    # a ring without triangles: a step back has weight 1 against 1/q for the step on
+    _pairs(spark, [(f"n{i:02d}", f"n{(i + 1) % 10:02d}") for i in range(10)]).write.parquet(str(tmp_path / "drug_pairs.parquet"))
+    walks = G.run_random_walks(spark, str(tmp_path)).toPandas()
+    assert (walks.groupby(["p", "q", "start"]).size() == 200).all() and (walks["walk"].map(len) == 30).all()
+    back = walks["walk"].map(lambda w: sum(a == c for a, c in zip(w, w[2:])) / 28).groupby([walks["p"], walks["q"]]).mean()
+    assert back.to_dict() == pytest.approx({(1.0, 1.0): 1 / 2, (1.0, 0.5): 1 / 3}, abs=0.02)
+
+
 def test_propagation_matches_hand_computation(spark):
     pairs = _pairs(spark, [("a", "b")])
     v, e = G.graph_vertices(pairs), G.simple_edges(pairs)
