@@ -246,13 +246,15 @@ def oversample_smote(train: DataFrame, label: str = "label", col: str = "embeddi
                      id_col: str = "vec_id", k: int = 5, seed: int = 42) -> DataFrame:
     """Balance classes: every class smaller than the largest gets synthetic
     vectors x + u (neighbour - x), with the neighbour one of the vector's k
-    nearest same-class vectors; base vectors are used round robin."""
+    nearest same-class vectors, or of all others in a class of fewer; base
+    vectors are used round robin.  A class of one vector gets copies of it."""
     rows = with_row_ids(train.filter(F.col(label).isNotNull()))
     sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     biggest = sizes.agg(F.max("_c")).first()[0]
     nn = nearest_neighbours(rows, rows, k=k, metric="l2", group=label)
-    vec = rows.select(F.col("row").alias("hit_row"), F.col(col).alias("_nbv"))
-    nbrs = nn.join(vec, "hit_row")
+    near = (nn.groupBy(F.col("query_row").alias("row"))
+            .agg(F.array_sort(F.collect_list(F.struct("rank", "hit_row")))["hit_row"].alias("_near")))
+    vec = rows.select(F.col("row").alias("_pick"), F.col(col).alias("_nbv"))
     idx = rows.join(sizes, label)
     idx = with_row_index(idx, [stable_hash(seed, "smote-base", "row"), F.col("row")], "_pos",
                          partition_by=[label])
@@ -260,9 +262,9 @@ def oversample_smote(train: DataFrame, label: str = "label", col: str = "embeddi
     reps = idx.filter((need > 0) & (F.col("_pos") < need)).withColumn(
         "_s", F.explode(F.sequence(F.lit(0), F.floor((need - 1 - F.col("_pos")) / F.col("_c")).cast("bigint"))))
     reps = reps.filter(F.col("_pos") + F.col("_s") * F.col("_c") < need)
-    reps = reps.withColumn("_pick", (F.floor(unit_draw(seed, "smote-nb", "row", "_s") * k) + 1).cast("int"))
-    ranked_nb = nbrs.select(F.col("query_row").alias("row"), F.col("rank").alias("_pick"), "_nbv")
-    synth = reps.join(ranked_nb, ["row", "_pick"])
+    place = F.floor(unit_draw(seed, "smote-nb", "row", "_s") * F.size("_near")).cast("int")
+    synth = (reps.join(near, "row", "left")
+             .withColumn("_pick", F.coalesce(F.get("_near", place), F.col("row"))).join(vec, "_pick"))
     u = unit_draw(seed, "smote-gap", "row", "_s")
     synth = synth.withColumn(col, F.zip_with(col, "_nbv", lambda a, b: (a + (b - a) * u).cast("float")))
     keep = [id_col, label, col]

@@ -114,6 +114,14 @@ def test_smote_balances_classes(spark, emb):
     assert out.filter(F.size("embedding") != 64).count() == 0
 
 
+def test_smote_balances_tiny_classes(spark):
+    rows = [(i, label, [float(i), float(label)]) for i, label in enumerate([0] * 40 + [1] * 3 + [2])]
+    out = V.oversample_smote(spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>")).toPandas()
+    assert out.groupby("label").size().to_dict() == {0: 40, 1: 40, 2: 40}
+    assert all(40 <= v[0] <= 42 for v in out[out["label"] == 1]["embedding"])
+    assert all(list(v) == [43.0, 2.0] for v in out[out["label"] == 2]["embedding"])
+
+
 def test_metrics_edge_cases(spark):
     df = spark.createDataFrame([([1.0, -1.0], [1, 0]), ([2.0, 3.0], [1, 1])], "lg array<double>, y array<int>")
     r = V.multilabel_metrics(df, "lg", "y").first()
