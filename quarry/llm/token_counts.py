@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.common import whole_text
 from quarry.llm.tokens import WholeTextTokenizer, tokenizer_path
 from quarry.sources.tables import read_table
 
@@ -74,5 +75,5 @@ def section_token_counts(docs: DataFrame, sections: Column, tokenizer: str, rule
 
 def run_line_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Tokens of every line of every document, its line break included."""
-    lines = F.split(F.col("text"), r"(?<=\n)")
+    lines = F.split(whole_text(), r"(?<=\n)")
     return section_token_counts(read_table(spark, data_dir, "documents"), lines, tokenizer_path(tokenizer))

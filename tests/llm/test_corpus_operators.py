@@ -162,6 +162,12 @@ def test_section_tokens_add_up(docs, texts):
     assert [token_counts.attribute_tokens(*ends, r)[0].tolist() for r in ("first", "last", "most")] == [[2, 1], [1, 2], [1, 2]]
 
 
+def test_every_document_has_a_line(spark, tmp_path):
+    spark.createDataFrame([(1, None), (2, ""), (3, "a\nb")], "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = token_counts.run_line_token_counts(spark, str(tmp_path)).toPandas()
+    assert got.groupby("doc_id").size().to_dict() == {1: 1, 2: 1, 3: 2}
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     rng = random.Random(8)
     syllables = ["ba", "ke", "li", "mo", "nu", "ra", "si", "to"]
