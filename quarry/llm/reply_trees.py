@@ -93,12 +93,15 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     jumps, ends = climbed(one.select("tree_id", "node", F.col("parent_id").alias("parent"), "score"))
     leaves = ends.join(one.select("tree_id", F.col("parent_id").alias("node")), ["tree_id", "node"], "left_anti").withColumn("score", F.col("score") / F.col("depth"))
     ranks = Window.partitionBy("tree_id").orderBy(F.col("score").desc(), F.col("depth").desc(), "node")
-    steps = (leaves.withColumn("branch", F.row_number().over(ranks)).filter(F.col("branch") <= branches)
-             .select("tree_id", "branch", F.col("score").alias("_score"), "node", (F.col("depth") - 1).alias("place")))
-    for k, jump in enumerate(jumps):  # now the last 2 ** k messages of each path are listed; add as many above them
+    chosen = settle(leaves.withColumn("branch", F.row_number().over(ranks)).filter(F.col("branch") <= branches)
+                    .select("tree_id", "branch", F.col("score").alias("_score"), "node", (F.col("depth") - 1).alias("place")))
+    steps = chosen.limit(0)
+    for k, jump in reversed(list(enumerate(jumps))):  # a path joins in at the largest jump that it can take
+        entering = chosen.filter((F.col("place") >= 2 ** k) & (F.col("place") < 2 ** (k + 1)))
         both = F.array(F.struct("node", "place"), F.struct(F.col("upper").alias("node"), (F.col("place") - 2 ** k).alias("place")))
-        steps = (steps.join(jump, ["tree_id", "node"], "left")
+        steps = (steps.union(entering).join(jump, ["tree_id", "node"], "left")
                  .select("tree_id", "branch", "_score", F.inline(F.filter(both, lambda s: s["node"].isNotNull()))))
+    steps = steps.union(chosen.filter("place = 0"))
     return steps.join(one.drop("score"), ["tree_id", "node"]).select("tree_id", "branch", F.col("_score").alias("score"), "place", "role", "text")
 
 
