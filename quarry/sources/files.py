@@ -13,11 +13,14 @@ from pyspark.sql import types as T
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             infer: bool = False, sep: str = ",") -> DataFrame:
+             infer: bool = False, sep: str = ",", line_sep: str | None = None) -> DataFrame:
     """Headered CSV, all strings unless a schema is given or ``infer`` is set.
-    Quoted fields may span lines; a leading byte-order mark is dropped."""
+    Quoted fields may span lines; a leading byte-order mark is dropped.  With
+    ``line_sep`` given, line breaks inside quotes stay exactly as they are."""
     reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
               .option("sep", sep))
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -46,22 +49,32 @@ class FeedTable:
     date_columns: tuple[str, ...] = ()
 
 
+def line_end(spark: SparkSession, path: str) -> str:
+    """How the lines of a delimited file end, judged by its header."""
+    header = spark.read.option("lineSep", "\n").text(path).head()
+    return "\r\n" if header and header[0].endswith("\r") else "\n"
+
+
 def read_feed(spark: SparkSession, folder: str, specs: Sequence[FeedTable]) -> dict[str, DataFrame]:
-    """A folder of typed feed tables with mixed comma/tab delimiters; CRLF
-    line ends are handled by the reader, a BOM is stripped from the first
-    header, and yyyyMMdd date columns are parsed (bad dates become null)."""
+    """A folder of typed feed tables with mixed comma/tab delimiters and line
+    ends; a BOM is stripped from the first
+    header, and yyyyMMdd date columns are parsed (bad dates become null).
+    Text keeps its outer blanks and line breaks; empty text becomes null."""
     out = {}
     for spec in specs:
-        df = read_csv(spark, f"{folder.rstrip('/')}/{spec.file}", sep=spec.sep)
+        path = f"{folder.rstrip('/')}/{spec.file}"
+        df = read_csv(spark, path, sep=spec.sep, line_sep=line_end(spark, path))
         typed = []
         schema = T.StructType.fromDDL(spec.schema)
         for field in schema.fields:
             src = next((c for c in df.columns if c.strip() == field.name), None)
-            col = F.trim(F.col(f"`{src}`")) if src else F.lit(None).cast("string")
+            text = F.nullif(F.col(f"`{src}`"), F.lit("")) if src else F.lit(None).cast("string")
             if field.name in spec.date_columns:
-                typed.append(F.to_date(F.try_to_timestamp(col, F.lit("yyyyMMdd"))).alias(field.name))
+                typed.append(F.to_date(F.try_to_timestamp(F.trim(text), F.lit("yyyyMMdd"))).alias(field.name))
+            elif isinstance(field.dataType, T.StringType):
+                typed.append(text.alias(field.name))
             else:
-                typed.append(col.try_cast(field.dataType).alias(field.name))
+                typed.append(F.trim(text).try_cast(field.dataType).alias(field.name))
         out[spec.name] = df.select(*typed)
     return out
 
