@@ -117,6 +117,22 @@ def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_inde
     return out.select(*[F.col(c) for c in df.columns], *extra)
 
 
+def with_running_sum(df: DataFrame, group: str, order: str, value: str, name: str, total_name: str, slices: int = 64) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the same group and over
+    the whole group.  Any fixed order will do: rows are dealt to ``slices`` by a
+    hash of ``order``, which is distinct within the group, and follow ``order``
+    inside a slice, so that a group with most of the rows is summed by many tasks.
+    ``df`` is read twice and must give the same rows both times."""
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(order), F.lit(slices)))
+    sums = sliced.groupBy(group, "_slice").agg(F.sum(value).alias("_sum"))
+    across = Window.partitionBy(group)
+    offsets = sums.select(group, "_slice", F.coalesce(F.sum("_sum").over(across.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+                          F.sum("_sum").over(across).alias(total_name))
+    inside = Window.partitionBy(group, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    return local.join(offsets, [group, "_slice"]).select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name), total_name)
+
+
 def exact_split(df: DataFrame, order: Sequence[Column], cuts: Sequence[tuple[str, Column]],
                 default: str, partition_by: Sequence[str] = (), name: str = "split") -> DataFrame:
     """Assign split labels by position: ``cuts`` are (label, condition) pairs

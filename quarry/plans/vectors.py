@@ -149,14 +149,16 @@ def _nearest_center(col: str, centers: np.ndarray, own: str | None = None) -> Co
     return F.when(F.get(dists, F.col(own)) == best, F.col(own)).otherwise(first) if own else first
 
 
-def cluster_kmeans(vectors: DataFrame, k: int = 3, col: str = "embedding", seed: int = 42) -> DataFrame:
+def cluster_kmeans(vectors: DataFrame, k: int = 3, col: str = "embedding", seed: int = 42, restarts: int = 1) -> DataFrame:
     """k-means clusters, refined by Lloyd steps until the assignment is a
-    fixed point (every vector is nearest to its own cluster's mean)."""
+    fixed point (every vector is nearest to its own cluster's mean).  Of several
+    ``restarts`` the one with the smallest squared distances is refined."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     data = with_row_ids(vectors.withColumn("_v", array_to_vector(F.col(col).cast("array<double>"))))
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(data)
+    models = [KMeans(k=k, seed=seed + i, featuresCol="_v", maxIter=50).fit(data) for i in range(restarts)]
+    model = min(models, key=lambda m: m.summary.trainingCost) if restarts > 1 else models[0]
     centers = np.array([np.array(c) for c in model.clusterCenters()])
     assigned = data.withColumn("cluster", _nearest_center(col, centers))
     changed = 1
