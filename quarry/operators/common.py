@@ -81,6 +81,18 @@ def lookup_nested(left: DataFrame, right: DataFrame, local: str, foreign: str, n
     return joined.withColumn(name, F.coalesce(F.col(name), empty))
 
 
+def nest_in_parts(df: DataFrame, key: str, order: Sequence[Column], name: str, size: int = 1000) -> DataFrame:
+    """The rows of every key as arrays ``name`` of at most ``size`` structs, in
+    ``order``: (key, part_no from 1, name).  Only the last part of a key is
+    shorter.  Rows are numbered over range partitions and grouped part by part, so
+    a key with most of the rows is spread over many tasks."""
+    fields = [c for c in df.columns if c != key]
+    placed = with_row_index(df, order, "_i", partition_by=[key])
+    part = F.array_sort(F.collect_list(F.struct("_i", F.struct(*fields).alias("row"))))
+    return (placed.groupBy(key, (F.floor(F.col("_i") / size) + 1).cast("int").alias("part_no"))
+            .agg(part.alias("_p")).select(key, "part_no", F.col("_p.row").alias(name)))
+
+
 def join_endpoints(pairs: DataFrame, nodes: DataFrame, key: str, a: str, b: str,
                    cols: Sequence[str]) -> DataFrame:
     """Attach node attributes to both ends of each pair (suffixes _a, _b)."""

@@ -79,9 +79,9 @@ def _form(schema: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["payload"]
 
 
-def request_payloads(complete: DataFrame) -> DataFrame:
-    """One flat notification payload per usable snapshot; absent or null keys
-    fall back as the notification template expects."""
+def request_payloads(complete: DataFrame, *extra: Column) -> DataFrame:
+    """One flat notification payload per usable snapshot, with any ``extra``
+    columns; absent or null keys fall back as the notification template expects."""
     cols = [F.col("uuid"), F.col("fetched_at"), F.col("status"),
             F.coalesce(_main("requestor_id"), _main("requestor"), F.lit("")).alias("requestor"),
             F.coalesce(_main("client_sponsor_id"), F.lit("")).alias("client_sponsor_id"),
@@ -94,7 +94,7 @@ def request_payloads(complete: DataFrame) -> DataFrame:
         form = _form(schema)
         for out, key, default in fields:
             cols.append(F.coalesce(form.getItem(key), F.lit(default)).alias(out))
-    return complete.select(*cols)
+    return complete.select(*cols, *extra)
 
 
 def next_status(status: Column) -> Column:
