@@ -57,7 +57,7 @@ def test_synonyms_come_from_the_lexicon(spark, sf001):
     assert before.keys() == after.keys()
     changed = 0
     for key, text in before.items():
-        words = (text or "").split()
+        words = [w for w in (text or "").split(" ") if w]
         options = [w for w in words if w.lower() in lexicon]
         if not options:
             assert after[key] == text
