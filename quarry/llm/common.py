@@ -55,7 +55,7 @@ def values_frame(spark: SparkSession, schema: Sequence[tuple[str, str]],
 
 
 def running_total(df: DataFrame, group: Sequence[str], order: str, value: Column, name: str,
-                  order_bits: int, bucket_bits: int) -> DataFrame:
+                  order_bits: int, bucket_bits: int, ties: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same group that
     come earlier in ``order``, a whole number of ``order_bits`` bits.
 
@@ -63,11 +63,11 @@ def running_total(df: DataFrame, group: Sequence[str], order: str, value: Column
     A window runs inside each bucket and the buckets' sums, one row each, give
     the offsets, so that a group of any size spreads over many tasks.  ``df``
     is read twice and must give the same rows both times (see ``settle``).
-    Rows that tie in ``order`` follow each other in either order.
+    Rows that tie in ``order`` follow ``ties``, or each other in either order.
     """
     keys = [*group, "_bucket"]
     cut = df.withColumn("_bucket", F.shiftright(F.col(order), max(0, order_bits - bucket_bits))).withColumn("_value", value)
-    inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys).orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     across = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (cut.groupBy(*keys).agg(F.sum("_value").alias("_sum"))
                   .select(*keys, F.coalesce(F.sum("_sum").over(across), F.lit(0)).alias("_offset")))

@@ -90,8 +90,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, pivots:
     Returns query_id, rank (from 1), vec_id and score, nearest first, ties to
     the smaller vec_id; a row is never its own neighbour.
 
-    Null and zero vectors, and those with null or non-finite components or with
-    fewer components than the longest, take no part.  With k or fewer other rows
+    Null and zero vectors, those with null or non-finite components, and those
+    whose length isn't the most frequent one (of several the longest) take no part.  With k or fewer other rows
     a query gets them all.  vec_id must be distinct.
     """
     usable = (F.col("_vector").isNotNull() & (F.size("_vector") > 0)
@@ -99,8 +99,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, pivots:
               & F.exists("_vector", lambda x: x != 0))
     rows = settle(vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("_vector"), F.coalesce(queries, F.lit(False)).alias("_asks"))
                   .filter(usable))
-    n, n_queries, width = rows.agg(F.count(F.lit(1)), F.count_if("_asks"), F.max(F.size("_vector"))).first()
-    rows = rows.filter(F.size("_vector") == (width or 0))
+    lengths = rows.groupBy(F.size("_vector").alias("width")).agg(F.count(F.lit(1)).alias("n"), F.count_if("_asks").alias("n_queries"))
+    width, n, n_queries = lengths.orderBy(F.desc("n"), F.desc("width")).first() or (0, 0, 0)
+    rows = rows.filter(F.size("_vector") == width)
     around = choose_pivots(rows, pivots)
     n_blocks, n_chunks = max(1, -(-n // BLOCK_ROWS)), max(1, -(-n_queries // QUERY_ROWS))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 
@@ -11,6 +12,10 @@ import numpy as np
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: From so many blanks in a row on, the split pattern can exhaust the fast encoder's memory.
+LONG_BLANKS = 100_000
+
+
 def byte_characters() -> dict[str, int]:
     """The characters that byte-level vocabularies write bytes with: printable
     Latin-1 characters stand for themselves, the other bytes, in order, for the
@@ -30,6 +35,7 @@ class WholeTextTokenizer:
     def __init__(self, path: str) -> None:
         from tiktoken import Encoding
 
+        self._path = path
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -51,6 +57,10 @@ class WholeTextTokenizer:
         """Token ids as unsigned 32-bit numbers; null and empty texts have none."""
         if not text:
             return np.zeros(0, "<u4")
+        if len(text) >= LONG_BLANKS and re.search(r"\s{%d}" % LONG_BLANKS, text):
+            from tokenizers import Tokenizer
+
+            return np.array(Tokenizer.from_file(self._path).encode(text, add_special_tokens=False).ids, "<u4")
         if any(s in text for s in self._special):
             return np.array(self._encoding.encode(text, allowed_special="all"), "<u4")
         return np.array(self._encoding.encode_ordinary(text), "<u4")

@@ -134,7 +134,8 @@ def _regress(rows: list[np.ndarray], toxic: np.ndarray, values: np.ndarray, inte
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 3_000, max_bytes: int = 32 << 20) -> NgramModel:
     """Fit on a bounded sample of labelled documents: of each label, up to
     ``max_texts`` whole texts of up to ``max_bytes`` together, drawn by a hash
-    of the id.  ``labels`` has (doc_id, toxic); null labels and texts are left out."""
+    of the id.  ``labels`` has (doc_id, toxic); null labels and texts are left out,
+    and so are texts of more than a 32nd of ``max_bytes``, which would crowd out the others."""
     wanted = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("_toxic"))
     sample = None
     for label in (0, 1):
@@ -142,7 +143,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 3_000, m
                  .orderBy("_draw", "doc_id").limit(max_texts))
         sample = drawn if sample is None else sample.unionAll(drawn)
     upto = Window.partitionBy("_toxic").orderBy("_draw", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (docs.select("doc_id", F.col("text").alias("_text")).filter("_text IS NOT NULL")
+    rows = (docs.select("doc_id", F.col("text").alias("_text")).filter(F.octet_length("text") <= max_bytes // 32)
             .join(F.broadcast(sample), "doc_id")  # at most 2 * max_texts ids
             .withColumn("_bytes", F.sum(F.octet_length("_text")).over(upto)).filter(F.col("_bytes") <= max_bytes)
             .select("_text", "_toxic").toPandas())

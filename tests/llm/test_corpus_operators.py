@@ -209,3 +209,35 @@ def test_neighbours(spark):
 def test_digest_of_kept_bytes(docs):
     row = repeats.remove_repeats(docs.filter("doc_id = 0")).select(F.sha2("kept", 256), "kept").first()
     assert row[0] == hashlib.sha256(row[1]).hexdigest()
+
+
+def test_long_runs_of_blanks_are_encoded():
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_200_000 + "b" + "\n" * 1_200_000
+    assert WholeTextTokenizer.of(tokenizer_path()).encode(text).tolist() == Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+
+
+def test_one_long_text_does_not_empty_the_training_set(spark):
+    rows = [(i, "you awful fool" if i % 2 else "a pleasant day") for i in range(60)] + [(i, "word " * 60_000) for i in range(60, 70)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    model = toxicity.train_toxicity(docs, labels, max_bytes=300_000)
+    assert model.score("you awful fool") > 0.5 > model.score("a pleasant day")
+
+
+def test_vectors_of_another_length_are_left_out(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(60)] + [(60, rng.normal(size=9).tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=5).collect()
+    assert sorted((r.query_id, r["rank"]) for r in got) == [(q, k) for q in (0, 20, 40) for k in range(1, 6)]
+    assert all(r.vec_id != 60 for r in got)
+    assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_mixing_keeps_clashing_columns(spark):
+    docs = spark.createDataFrame([(i, "s", "one two three", i) for i in range(20)], "doc_id bigint, source string, text string, _copy bigint")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert {(r.doc_id, r._copy) for r in mixed.collect()} <= {(i, i) for i in range(20)}
