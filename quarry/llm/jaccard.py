@@ -3,33 +3,36 @@
 The join is set up so that related sets share work:
 
 * Documents with the same set are one entry from the start.
-* Shingles are dealt to owners by hash.  An owner sees how many sets hold a
-  shingle, and shingles of one set only are done with there.  A set that keeps
-  too few shingles cannot be similar to any other and leaves.
-* The others are indexed under their rarest shingles: two similar sets must
-  share one of them, by their number.
-* Lists are read by position: where a shingle lies too late in either set to be
-  the first that similar sets share, the pair is skipped.  So is one whose sets
-  differ too much by a bitmap of 256 parities.
-* Each list of the index has a leader, another one in each of a few rounds.  The
-  other sets of the list are compared with it first; groups that a similar pair
-  connects become one, and lists that lie in one group are skipped.  Only pairs from different groups are still compared
-  one by one.
+* All shingles have one order, rare ones first.  A table of fixed size counts them
+  by their leading bits over all documents, and the hash settles ties.
+* A set is posted in the index lists of its first quarter of shingles only: two
+  similar sets must share one of them.  Lists of a single set are dropped.
+* Each list has a leader, another one in each of a few rounds.  The other sets of
+  the list are compared with it; groups that a similar pair connects become one, and
+  lists that lie in one group are skipped.
+* What is left of the lists is stored in blocks by set size and by place.  Blocks of
+  sizes too far apart never meet, nor do two blocks of late places: similar sets
+  differ too little to have their first common shingle late in both.
+* A set that a leader has been compared with takes over the leader's answers.  How
+  far it is from the leader bounds how far it is from the sets that the leader was
+  compared with; only where the bounds leave it open are its shingles read.
 
 So a group of thousands of near copies costs about one comparison each.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import LongType
 
 from quarry.llm.common import gathered, join_by_size, settle, whole_text
+from quarry.sources.snapshots import materialize
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -38,9 +41,10 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 BYTE_CODES[[9, 10, 11, 12, 13, 32]] = 0
-PARITY = ["odd_0", "odd_1", "odd_2", "odd_3"]
-#: Shingles per owner, and bytes of hashes that a task gathers before it sends them.
-OWNER_SHINGLES, CHUNK_BYTES = 1_000_000, 4 << 20
+#: Leading bits of a hash by which shingles are counted, and rows in which a task sends its counts.
+COUNT_BITS, COUNT_PARTS = 20, 16
+#: Bytes of hashes that a task gathers before it sends them to their owners.
+CHUNK_BYTES = 4 << 20
 
 
 def mix_bits(h: np.ndarray) -> np.ndarray:
@@ -74,17 +78,40 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(mix_bits(h))
 
 
+SUMMARY = "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, part int, counts binary"
+
+
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per document the size and two sums of its set, which tell equal sets; at
+    the end the task's counts of shingles by their leading bits, in parts."""
+    seen = np.zeros(1 << COUNT_BITS, np.uint32)
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["_text"], strict=True):
             s = shingle_set(text)
-            rows.append((doc_id, len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(mix_bits(s).sum(dtype=np.uint64).view(np.int64))))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum_a", "sum_b"])
+            np.add.at(seen, s >> np.uint64(64 - COUNT_BITS), 1)
+            rows.append((doc_id, len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(mix_bits(s).sum(dtype=np.uint64).view(np.int64)), None, None))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum_a", "sum_b", "part", "counts"])
+    if seen.any():
+        yield pd.DataFrame([(None, None, None, None, i, zlib.compress(part.tobytes(), 1)) for i, part in enumerate(np.split(seen, COUNT_PARTS))],
+                           columns=["doc_id", "n_shingles", "sum_a", "sum_b", "part", "counts"])
+
+
+def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = {}
+    for batch in batches:
+        for part, counts in zip(batch["part"], batch["counts"], strict=True):
+            total[part] = total.get(part, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.uint64)
+    yield pd.DataFrame([(part, counts.tobytes()) for part, counts in total.items()], columns=["part", "counts"])
 
 
-def text_sets(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-    return ((doc_id, shingle_set(text)) for doc_id, text in zip(batch["doc_id"], batch["_text"], strict=True))
+def shingle_counts(summary: DataFrame) -> np.ndarray:
+    """How many shingles of all sets start with each value of ``COUNT_BITS`` bits: 8 MB at any size of the corpus."""
+    counts = np.zeros((COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS), np.uint64)
+    for row in (summary.filter("part IS NOT NULL").select("part", "counts").repartition(COUNT_PARTS, "part")
+                .mapInPandas(_add_counts, "part int, counts binary").collect()):
+        counts[row["part"]] = np.frombuffer(row["counts"], np.uint64)
+    return counts.ravel()
 
 
 MESSAGE = "owner int, doc_ids binary, counts binary, shingles binary"
@@ -126,54 +153,38 @@ def to_owners(owners: int, sets_of: Callable[[pd.DataFrame], Iterator[tuple[int,
     return send
 
 
-def shared_hashes(messages: pd.DataFrame) -> pd.DataFrame:
-    """Of one owner's shingles, those of several sets: per set, the shingles and how many sets hold each."""
-    doc = np.concatenate([np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.int32)) for d, c in zip(messages["doc_ids"], messages["counts"], strict=True)])
-    shingles = np.concatenate([np.frombuffer(s, np.uint64) for s in messages["shingles"]])
-    order = np.argsort(shingles, kind="stable")
-    shingles, doc = shingles[order], doc[order]
-    starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-    sets = np.repeat(np.diff(starts, append=len(shingles)), np.diff(starts, append=len(shingles)))
-    shingles, doc, sets = shingles[sets > 1], doc[sets > 1], sets[sets > 1].astype(np.int64)
-    order = np.argsort(doc, kind="stable")
-    shingles, doc, sets = shingles[order], doc[order], sets[order]
-    starts = np.flatnonzero(np.diff(doc, prepend=-1 if not len(doc) else doc[0] - 1))
-    edges = [*starts, len(doc)]
-    return pd.DataFrame([(doc[a], b - a, shingles[a:b].tobytes(), sets[a:b].tobytes()) for a, b in zip(edges, edges[1:], strict=False)],
-                        columns=["doc_id", "n", "shingles", "sets"])
-
-
-def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each set's shared shingles, sorted, those it is indexed under and the place of the first of them among
-    all its shingles, rarest first; and for 256 classes of shingles, whether it has an odd number of them."""
-    for batch in batches:
-        rows = []
-        for doc_id, n, parts in zip(batch["doc_id"], batch["n_shingles"], batch["parts"], strict=True):
-            shingles = np.concatenate([np.frombuffer(p["shingles"], np.uint64) for p in parts])
-            sets = np.concatenate([np.frombuffer(p["sets"], np.int64) for p in parts])
-            rarest = shingles[np.lexsort((shingles, sets))]
-            # A similar set lacks at most a quarter of these shingles.  The unshared ones come first.
-            keys = rarest[: max(0, n // 4 + 1 - (n - len(shingles)))]
-            odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1
-            rows.append((doc_id, n, np.sort(shingles).tobytes(), keys.view(np.int64), n - len(shingles), *np.packbits(odd).view(np.int64)))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "shingles", "keys", "first_place", *PARITY])
+def _first_shingles(counts: np.ndarray):
+    """The shingles that each set is posted under, rarest first.  A similar set lacks at most a quarter of a set's shingles."""
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["_text"], strict=True):
+                s = shingle_set(text)
+                order = np.argsort(counts[s >> np.uint64(64 - COUNT_BITS)], kind="stable")  # s is sorted: ties follow the hash
+                rows.append((doc_id, len(s), s[order[: len(s) // 4 + 1]].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "keys"])
 
+    return first
 
-def similar(a: bytes, b: bytes, n_a: int, n_b: int) -> bool:
-    common = len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-    return 100 * common >= 75 * (n_a + n_b - common)
+
+def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        sets = [shingle_set(text) for text in batch["_text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar."""
-    @F.pandas_udf(BooleanType())
-    def linked(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
-        return pd.Series([similar(*row) for row in zip(a, b, n_a, n_b, strict=True)], dtype=bool)
+@F.pandas_udf(LongType())
+def _apart(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How many shingles only one of two sets has."""
+    return pd.Series([len(np.setxor1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+                      for x, y in zip(a, b, strict=True)], dtype="int64")
 
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"_{x}"), F.col("n_shingles").alias(f"_n{x}"))
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with ``size``, both sets' shingles together, and ``apart``, those in one set only."""
+    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"_{x}"), F.col("n").alias(f"_n{x}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .filter(F.greatest("_na", "_nb") * 3 <= F.least("_na", "_nb") * 4)
-            .filter(linked("_a", "_b", "_na", "_nb")).select("a", "b"))
+            .select("a", "b", (F.col("_na") + F.col("_nb")).alias("size"), _apart("_a", "_b").alias("apart")))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -198,18 +209,15 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("group")).withColumnRenamed("a", "doc_id")
 
 
-def _can_match(a: str, b: str) -> Column:
-    """Whether two sets can be similar and have the shingle with these places as
-    the first, rarest one that they share.  What is left of both from there on must
-    hold 3/7 of their sizes' sum, and at most 1/7 of that sum may be in one set only:
-    the shingles that no other set has and, at least, one of each class that is odd
-    in one set and even in the other.  Other places of the index lists are skipped."""
-    a, b = F.col(a), F.col(b)
-    size = a["n_shingles"] + b["n_shingles"]
-    apart = a["first_place"] + b["first_place"]
-    for c in PARITY:
-        apart += F.bit_count(a[c].bitwiseXOR(b[c]))
-    return (F.least(a["left"], b["left"]) * 7 >= size * 3) & (apart * 7 <= size)
+#: A Jaccard measure of 0.75 or more, told by what two sets have apart.
+SIMILAR = "apart * 7 <= size"
+
+
+def _can_match(n_a: str, at_a: str, n_b: str, at_b: str) -> Column:
+    """Whether two sets of these sizes can be similar and have the first shingle
+    that they share at these places: all earlier ones are in one set only."""
+    return ((F.greatest(n_a, n_b) * 3 <= F.least(n_a, n_b) * 4)
+            & ((F.col(at_a) + F.col(at_b)) * 7 <= F.col(n_a) + F.col(n_b)))
 
 
 def _grouped(posts: DataFrame, links: DataFrame) -> DataFrame:
@@ -219,6 +227,43 @@ def _grouped(posts: DataFrame, links: DataFrame) -> DataFrame:
     return settle(posts.join(mixed, "key"))
 
 
+def _crossing(posts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that may be similar, each once.
+
+    Lists are cut into blocks by size, half a doubling each, and by whether the
+    place lies in the first seventh of the set.  Similar sets are at most one size
+    apart, and their first common shingle lies in the first seventh of one of them,
+    so late blocks meet early ones only."""
+    block = F.floor(F.log2("n") * 2).cast("int")
+    early = (posts.filter("at * 7 <= n").select("key", F.explode(F.array(block - 1, block, block + 1)).alias("_block"),
+             F.col("doc_id").alias("_a"), F.col("n").alias("_na"), F.col("at").alias("_ata"), F.col("group").alias("_group")))
+    return (posts.withColumn("_block", block).join(early, ["key", "_block"])
+            .filter((F.col("group") != F.col("_group")) & _can_match("n", "at", "_na", "_ata"))
+            .select(F.least("doc_id", "_a").alias("a"), F.greatest("doc_id", "_a").alias("b")).distinct())
+
+
+def _derived_links(pairs: DataFrame, answers: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar, told from their leaders where possible.
+
+    ``answers`` (a, b, size, apart) are the similar leaders b of sets a.  Each set
+    goes with its nearest leader, or itself.  The leaders are compared; two sets are
+    as far apart as their leaders, give or take how far each is from its own."""
+    near = settle(answers.groupBy(F.col("a").alias("doc_id")).agg(F.min(F.struct("apart", "b")).alias("_near"))
+                  .select("doc_id", F.col("_near.b").alias("leader"), F.col("_near.apart").alias("off")))
+    sizes = sets.select("doc_id", "n").join(near, "doc_id", "left")
+    side = lambda x: sizes.select(F.col("doc_id").alias(x), F.col("n").alias(f"_n{x}"), F.coalesce("leader", "doc_id").alias(f"_l{x}"),
+                                  F.coalesce("off", F.lit(0)).alias(f"_off{x}"))
+    led = settle(pairs.join(side("a"), "a").join(side("b"), "b")
+                 .select("a", "b", (F.col("_na") + F.col("_nb")).alias("size"), (F.col("_offa") + F.col("_offb")).alias("off"),
+                         F.least("_la", "_lb").alias("_low"), F.greatest("_la", "_lb").alias("_high")))
+    leaders = (_compared(led.select(F.col("_low").alias("a"), F.col("_high").alias("b")).distinct(), sets)
+               .select(F.col("a").alias("_low"), F.col("b").alias("_high"), "apart"))
+    told = settle(led.join(leaders, ["_low", "_high"]).filter("(apart - off) * 7 <= size"))
+    sure = "(apart + off) * 7 <= size"
+    return (told.filter(sure).select("a", "b")
+            .unionAll(_compared(told.filter(f"NOT ({sure})").select("a", "b"), sets).filter(SIMILAR).select("a", "b")))
+
+
 def similar_groups(docs: DataFrame, leader_rounds: int = 4) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
@@ -229,37 +274,35 @@ def similar_groups(docs: DataFrame, leader_rounds: int = 4) -> DataFrame:
     empty set and no link.  doc_id must be a distinct whole number.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("_text"))
-    summary = settle(texts.mapInPandas(_summaries, "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint"))
+    passed = settle(texts.mapInPandas(_summaries, SUMMARY))
+    summary = passed.filter("part IS NULL").select("doc_id", "n_shingles", "sum_a", "sum_b")
     same = ["n_shingles", "sum_a", "sum_b"]
     entries = settle(summary.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("entry")))
     rest = settle(summary.join(entries, same, "left").filter("entry IS NULL OR entry <> doc_id").select("doc_id"))
-    total = entries.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    parts = (join_by_size(texts, rest, "doc_id", "left_anti", rest.count(), 16)
-             .mapInPandas(to_owners(max(1, -(-total // OWNER_SHINGLES)), text_sets), MESSAGE)
-             .groupBy("owner").applyInPandas(shared_hashes, "doc_id bigint, n bigint, shingles binary, sets binary"))
-    sets = settle(parts.groupBy("doc_id").agg(F.sum("n").alias("n"), F.collect_list(F.struct("shingles", "sets")).alias("parts"))
-                  .join(entries.select(F.col("entry").alias("doc_id"), "n_shingles"), "doc_id").filter(F.col("n") * 4 >= F.col("n_shingles") * 3)
-                  .mapInPandas(_indexed, "doc_id bigint, n_shingles bigint, shingles binary, keys array<bigint>, first_place bigint, "
-                               + ", ".join(f"{c} bigint" for c in PARITY)))
-    posts = settle(sets.select("doc_id", "n_shingles", "first_place", *PARITY, F.posexplode("keys").alias("_i", "key"))
-                   .select("key", "doc_id", F.struct("n_shingles", "first_place", (F.col("n_shingles") - F.col("first_place") - F.col("_i")).alias("left"), *PARITY).alias("place"),
-                           F.col("doc_id").alias("group")))
-
-    links = None
+    every = materialize(join_by_size(texts, rest, "doc_id", "left_anti", rest.count(), 16)
+                        .mapInPandas(_first_shingles(shingle_counts(passed)), "doc_id bigint, n bigint, keys array<bigint>")
+                        .select("doc_id", "n", F.posexplode("keys").alias("at", "key")), "index-lists")
+    shared = every.groupBy("key").agg(F.count(F.lit(1)).alias("_sets")).filter("_sets > 1").select("key")
+    posts = settle(every.join(shared, "key").withColumn("group", F.col("doc_id")))
+    posted = settle(posts.select("doc_id").distinct())
+    sets = settle(join_by_size(texts, posted, "doc_id", "left_semi", posted.count(), 16)
+                  .mapInPandas(_sets, "doc_id bigint, n bigint, shingles binary"))
+
+    answers = None
     for turn in range(leader_rounds):
         # Another order in each round: a leader at the edge of its group would keep the group from growing.
         order = F.xxhash64(F.lit(turn), "doc_id")
-        leaders = posts.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "group", "place")).alias("_leader")).withColumn("_leader_place", F.col("_leader.place"))
-        pairs = (posts.join(leaders, "key").filter((F.col("group") != F.col("_leader.group")) & _can_match("place", "_leader_place"))
-                 .groupBy(F.col("doc_id").alias("a"), F.col("_leader.doc_id").alias("b")).count()
+        leaders = (posts.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "group", "n", "at")).alias("_l"))
+                   .select("key", F.col("_l.doc_id").alias("b"), F.col("_l.group").alias("_group"), F.col("_l.n").alias("_n"), F.col("_l.at").alias("_at")))
+        pairs = (posts.join(leaders, "key").filter((F.col("group") != F.col("_group")) & _can_match("n", "at", "_n", "_at"))
+                 .groupBy(F.col("doc_id").alias("a"), "b").count()
                  .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-        found = _links(pairs, sets)
-        links = settle(found if links is None else links.unionAll(found))
-        posts = _grouped(posts.drop("group"), links)
-    side = lambda x: posts.select("key", F.col("doc_id").alias(x), F.col("group").alias(f"_group_{x}"), F.col("place").alias(f"_place_{x}"))
-    crossing = (side("a").join(side("b"), "key").filter("_group_a < _group_b").filter(_can_match("_place_a", "_place_b"))
-                .select("a", "b").distinct())
-    groups = connected_groups(links.unionAll(_links(crossing, sets)))
+        found = _compared(pairs, sets).filter(SIMILAR)
+        answers = settle(found if answers is None else answers.unionAll(found))
+        posts = _grouped(posts.drop("group"), answers.select("a", "b"))
+        if posts.isEmpty():
+            break
+    groups = connected_groups(answers.select("a", "b").unionAll(_derived_links(_crossing(posts), answers, sets)))
     return (summary.join(entries, same, "left").join(groups.withColumnRenamed("doc_id", "entry"), "entry", "left")
             .select("doc_id", "n_shingles", F.coalesce("group", "entry", "doc_id").alias("component_id")))
 
