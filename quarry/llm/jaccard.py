@@ -10,6 +10,7 @@ The join is set up so that related sets share work:
 * Each list has a leader, another one in each of a few rounds.  The other sets of
   the list are compared with it; groups that a similar pair connects become one, and
   lists that lie in one group are skipped.
+* Pairs whose sets differ too much by a bitmap of parities are skipped unread.
 * What is left of the lists is stored in blocks by set size and by place.  Blocks of
   sizes too far apart never meet, nor do two blocks of late places: similar sets
   differ too little to have their first common shingle late in both.
@@ -43,8 +44,10 @@ BYTE_CODES[65:91] = BYTE_CODES[97:123]
 BYTE_CODES[[9, 10, 11, 12, 13, 32]] = 0
 #: Leading bits of a hash by which shingles are counted, and rows in which a task sends its counts.
 COUNT_BITS, COUNT_PARTS = 20, 16
-#: Bytes of hashes that a task gathers before it sends them to their owners.
-CHUNK_BYTES = 4 << 20
+#: Shingles per owner, of which a quarter are posted.
+OWNER_SHINGLES = 4_000_000
+#: Bytes of hashes that a task gathers before it sends them: of posts, and of whole sets.
+POST_BYTES, CHUNK_BYTES = 1 << 20, 4 << 20
 
 
 def mix_bits(h: np.ndarray) -> np.ndarray:
@@ -153,24 +156,76 @@ def to_owners(owners: int, sets_of: Callable[[pd.DataFrame], Iterator[tuple[int,
     return send
 
 
-def _first_shingles(counts: np.ndarray):
-    """The shingles that each set is posted under, rarest first.  A similar set lacks at most a quarter of a set's shingles."""
-    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+POSTS = "key bigint, doc_id bigint, n bigint, at bigint"
+
+
+def _posts(counts: np.ndarray, owners: int):
+    """The shingles that each set is posted under, rarest first, in messages to the
+    owners of the shingles.  A similar set lacks at most a quarter of a set's shingles.
+    Very common shingles are shared for certain; they go to no owner, so that none gets a long list."""
+    common = 1000 + 8 * counts.mean()
+
+    def pack(docs: list[int], sizes: list[int], keys: list[np.ndarray]) -> pd.DataFrame:
+        lengths = [len(k) for k in keys]
+        key, doc, size = np.concatenate(keys), np.repeat(np.array(docs, np.int64), lengths), np.repeat(np.array(sizes, np.int32), lengths)
+        at = np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])
+        owner = np.where(counts[key >> np.uint64(64 - COUNT_BITS)] > common, -1, owner_of(key, owners))
+        order = np.argsort(owner, kind="stable")
+        edges = np.flatnonzero(np.diff(owner[order], prepend=-2, append=owners))
+        cuts = [order[i:j] for i, j in zip(edges, edges[1:], strict=False)]
+        return pd.DataFrame([(owner[c[0]] if owner[c[0]] >= 0 else -1 - int(doc[0] % owners), key[c].tobytes(), doc[c].tobytes(), size[c].tobytes(), at[c].tobytes())
+                             for c in cuts], columns=["owner", "keys", "docs", "sizes", "places"])
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        docs, sizes, keys, held = [], [], [], 0
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["_text"], strict=True):
                 s = shingle_set(text)
-                order = np.argsort(counts[s >> np.uint64(64 - COUNT_BITS)], kind="stable")  # s is sorted: ties follow the hash
-                rows.append((doc_id, len(s), s[order[: len(s) // 4 + 1]].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "keys"])
+                first = np.argsort(counts[s >> np.uint64(64 - COUNT_BITS)], kind="stable")[: len(s) // 4 + 1]  # s is sorted: ties follow the hash
+                docs.append(doc_id)
+                sizes.append(len(s))
+                keys.append(s[first])
+                held += keys[-1].nbytes
+                if held >= POST_BYTES:
+                    yield pack(docs, sizes, keys)
+                    docs, sizes, keys, held = [], [], [], 0
+        if held:
+            yield pack(docs, sizes, keys)
+
+    return send
+
 
-    return first
+def _shared_posts(key: tuple[int], messages: pd.DataFrame) -> pd.DataFrame:
+    """One owner's posts, without the shingles that only one set is posted under."""
+    keys, docs, sizes, places = (np.concatenate([np.frombuffer(m, kind) for m in messages[column]])
+                                 for column, kind in (("keys", np.int64), ("docs", np.int64), ("sizes", np.int32), ("places", np.int32)))
+    if key[0] >= 0:
+        _, which, sets = np.unique(keys, return_inverse=True, return_counts=True)
+        keys, docs, sizes, places = (column[sets[which] > 1] for column in (keys, docs, sizes, places))
+    return pd.DataFrame({"key": keys, "doc_id": docs, "n": sizes.astype(np.int64), "at": places.astype(np.int64)})
+
+
+def odd_classes(s: np.ndarray) -> bytes:
+    """Shingles dealt to two to four times as many classes by their last bits: one bit each, whether the class has an odd number."""
+    classes = 1 << max(3, (2 * len(s)).bit_length())
+    return np.packbits(np.bincount((s & np.uint64(classes - 1)).astype(np.int64), minlength=classes).astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingle_set(text) for text in batch["_text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets],
+                            "odd": [odd_classes(s) for s in sets]})
+
+
+@F.pandas_udf(LongType())
+def _least_apart(a: pd.Series, b: pd.Series) -> pd.Series:
+    """At least so many shingles are in only one of two sets: one for each class that is odd in one set and even in the other."""
+    def least(x: bytes, y: bytes) -> int:
+        x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+        return int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0) ^ x).sum())
+
+    return pd.Series([least(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
 
 
 @F.pandas_udf(LongType())
@@ -180,11 +235,23 @@ def _apart(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in zip(a, b, strict=True)], dtype="int64")
 
 
+def _both_sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (a, b) with ``size``, both sets' shingles together, and ``column`` of
+    each set as _a and _b.  Only the sets that the pairs name are moved."""
+    pairs = settle(pairs.select("a", "b"))
+    rows = pairs.count()
+    side = lambda x: join_by_size(sets.select(F.col("doc_id").alias(x), F.col(column).alias(f"_{x}"), F.col("n").alias(f"_n{x}")), pairs, x, "inner", rows, 32)
+    return side("a").join(side("b"), ["a", "b"]).select("a", "b", (F.col("_na") + F.col("_nb")).alias("size"), "_a", "_b")
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs`` (a, b) whose odd classes leave it open whether they are similar."""
+    return _both_sides(pairs, sets, "odd").filter(_least_apart("_a", "_b") * 7 <= F.col("size")).select("a", "b")
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with ``size``, both sets' shingles together, and ``apart``, those in one set only."""
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"_{x}"), F.col("n").alias(f"_n{x}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", (F.col("_na") + F.col("_nb")).alias("size"), _apart("_a", "_b").alias("apart")))
+    """The distinct ``pairs`` (a, b) with ``size`` and ``apart``, the number of shingles in one set only."""
+    return _both_sides(pairs, sets, "shingles").select("a", "b", "size", _apart("_a", "_b").alias("apart"))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -279,14 +346,13 @@ def similar_groups(docs: DataFrame, leader_rounds: int = 4) -> DataFrame:
     same = ["n_shingles", "sum_a", "sum_b"]
     entries = settle(summary.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("entry")))
     rest = settle(summary.join(entries, same, "left").filter("entry IS NULL OR entry <> doc_id").select("doc_id"))
-    every = materialize(join_by_size(texts, rest, "doc_id", "left_anti", rest.count(), 16)
-                        .mapInPandas(_first_shingles(shingle_counts(passed)), "doc_id bigint, n bigint, keys array<bigint>")
-                        .select("doc_id", "n", F.posexplode("keys").alias("at", "key")), "index-lists")
-    shared = every.groupBy("key").agg(F.count(F.lit(1)).alias("_sets")).filter("_sets > 1").select("key")
-    posts = settle(every.join(shared, "key").withColumn("group", F.col("doc_id")))
+    counts = shingle_counts(passed)
+    posts = settle(join_by_size(texts, rest, "doc_id", "left_anti", rest.count(), 16)
+                   .mapInPandas(_posts(counts, 1 + int(counts.sum()) // OWNER_SHINGLES), "owner int, keys binary, docs binary, sizes binary, places binary")
+                   .groupBy("owner").applyInPandas(_shared_posts, POSTS).withColumn("group", F.col("doc_id")))
     posted = settle(posts.select("doc_id").distinct())
-    sets = settle(join_by_size(texts, posted, "doc_id", "left_semi", posted.count(), 16)
-                  .mapInPandas(_sets, "doc_id bigint, n bigint, shingles binary"))
+    sets = materialize(join_by_size(texts, posted, "doc_id", "left_semi", posted.count(), 16)
+                       .mapInPandas(_sets, "doc_id bigint, n bigint, shingles binary, odd binary"), "shingle-sets")
 
     answers = None
     for turn in range(leader_rounds):
@@ -297,12 +363,12 @@ def similar_groups(docs: DataFrame, leader_rounds: int = 4) -> DataFrame:
         pairs = (posts.join(leaders, "key").filter((F.col("group") != F.col("_group")) & _can_match("n", "at", "_n", "_at"))
                  .groupBy(F.col("doc_id").alias("a"), "b").count()
                  .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-        found = _compared(pairs, sets).filter(SIMILAR)
+        found = _compared(_plausible(pairs, sets), sets).filter(SIMILAR)
         answers = settle(found if answers is None else answers.unionAll(found))
         posts = _grouped(posts.drop("group"), answers.select("a", "b"))
         if posts.isEmpty():
             break
-    groups = connected_groups(answers.select("a", "b").unionAll(_derived_links(_crossing(posts), answers, sets)))
+    groups = connected_groups(answers.select("a", "b").unionAll(_derived_links(_plausible(_crossing(posts), sets), answers, sets)))
     return (summary.join(entries, same, "left").join(groups.withColumnRenamed("doc_id", "entry"), "entry", "left")
             .select("doc_id", "n_shingles", F.coalesce("group", "entry", "doc_id").alias("component_id")))
 
