@@ -212,10 +212,13 @@ def odd_classes(s: np.ndarray) -> bytes:
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Whole sets, passed on a few hundred at a time: they take more memory than their texts."""
     for batch in batches:
-        sets = [shingle_set(text) for text in batch["_text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets],
-                            "odd": [odd_classes(s) for s in sets]})
+        for start in range(0, len(batch), 250):
+            part = batch.iloc[start: start + 250]
+            sets = [shingle_set(text) for text in part["_text"]]
+            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets],
+                                "odd": [odd_classes(s) for s in sets]})
 
 
 @F.pandas_udf(LongType())
