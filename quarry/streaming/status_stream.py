@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.plans.requests import CHANGE_COLUMNS, NEXT_STATUS, complete_requests
+from quarry.sources.tables import stream_path
 
 RECORD_SCHEMA = ("uuid string, fetched_at timestamp, main map<string,string>, "
                  "extra array<struct<schema:string,payload:map<string,string>>>")
@@ -67,8 +68,7 @@ def run_status_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.session import input_tag, job_dir
 
     base = f"{job_dir(spark, 'status_change_stream')}/{input_tag(data_dir)}"
-    q = start_status_stream(spark, data_dir, f"{base}/changes", f"{base}/checkpoint",
-                            file_glob="request_records.parquet")
+    q = start_status_stream(spark, stream_path(data_dir, "request_records"), f"{base}/changes", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/changes").select(
         *[F.col(c) for c in CHANGE_COLUMNS])

@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +59,11 @@ def test_stream_over_several_batches_matches_batch(spark, sf001, tmp_path):
     got = spark.read.parquet(sink).select(*Q.CHANGE_COLUMNS)
     want = Q.status_changes(Q.request_payloads(Q.complete_requests(recs))).select(*Q.CHANGE_COLUMNS)
     assert sorted(rows_of_spark(got), key=repr) == sorted(rows_of_spark(want), key=repr)
+
+
+def test_status_stream_reads_table_of_several_files(spark, tmp_path):
+    at = datetime(2024, 1, 5)  # the requests are made up for the test
+    rows = [(f"r{i}", at, {"external_status": "Accepted"}, [("s", {"a": "b"})]) for i in range(3)]
+    table = spark.createDataFrame(rows, S.RECORD_SCHEMA)
+    table.repartition(3, "uuid").write.parquet(f"{tmp_path}/request_records.parquet")
+    assert sorted(r.uuid for r in S.run_status_change_stream(spark, str(tmp_path)).collect()) == ["r0", "r1", "r2"]
