@@ -1,6 +1,8 @@
 import json
 
 import pytest
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from quarry.operators import common as C
@@ -159,3 +161,64 @@ def test_pairs_within_groups_with_small_chunks(spark):
     vals = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 2.0), ("a", None), ("b", 5.0), ("b", 7.0)],
                                  "g string, v double")
     assert {r.g: r.median for r in group_median(vals, ["g"], "v").collect()} == {"a": 2.0, "b": 6.0}
+
+
+def test_shared_keys_counts_rare_and_common_keys(spark, monkeypatch):
+    from quarry.operators import shared_keys as K
+
+    links = {(f"i{i}", f"k{k}") for i in range(40) for k in range(30) if k < 3 or (i * k) % 7 == 1}
+    df = spark.createDataFrame([*links, *links, ("i1", None), (None, "k1")], "item string, key string")
+    sets = {i: {k for j, k in links if j == i} for i, _ in links}
+    want = {(a, b, len(sets[a] & sets[b])) for a in sets for b in sets if a < b and sets[a] & sets[b]}
+    assert {tuple(r) for r in K.shared_keys(df, "item", "key", block_rows=7).collect()} == want
+    half = {n: 1 for n in ("left", "right")}
+    left, right = (K._unpacked(pd.DataFrame({"i": range(20), "k": [np.arange(n % 5 + half[s]) for n in range(20)]}), "i", "k") for s in half)
+    counts = K._counted(left, right)
+    for few, cells in ((0, 50), (10**9, 50)):
+        monkeypatch.setattr(K, "FEW_PAIRS", few)
+        monkeypatch.setattr(K, "CELLS", cells)
+        assert (K._counted(left, right) == counts).all()
+
+
+def test_pairs_are_not_listed_per_shared_key(spark):
+    from quarry.operators.shared_keys import shared_keys
+
+    links = spark.range(60).selectExpr("id AS item", "explode(sequence(0, 49)) AS key")
+    counts = shared_keys(links, "item", "key")
+    rows = counts.collect()
+    assert len(rows) == 60 * 59 // 2 and {r.shared for r in rows} == {50}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan and "HashAggregate" not in plan
+
+
+def test_large_blocks_are_searched_in_parts(spark, monkeypatch):
+    from quarry.operators import knn
+
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(300, 4))
+    side = pd.DataFrame({"id": range(300), "row": range(300), "vec": list(vectors)})
+    index = pd.DataFrame({"hid": range(300), "hrow": range(300), "hvec": list(vectors)})
+    points = index.rename(columns={"hvec": "rvec", "hrow": "rrow"})
+    whole = [knn._score_block(3, m)(None, side, index) for m in ("cosine", "l2")] + [knn._radius_block(1.0)(None, side, points)]
+    monkeypatch.setattr(knn, "CELLS", 1000)
+    parts = [knn._score_block(3, m)(None, side, index) for m in ("cosine", "l2")] + [knn._radius_block(1.0)(None, side, points)]
+    for a, b in zip(whole, parts, strict=True):
+        pd.testing.assert_frame_equal(a, b.reset_index(drop=True), atol=1e-6)
+    assert knn._blocks(600_000, 32_768) == 19 and knn._blocks(500, 32_768) == 1
+
+
+def test_every_block_of_queries_meets_every_block_of_vectors(spark):
+    from quarry.operators import knn
+
+    vectors = np.random.default_rng(6).normal(size=(200, 3))
+    rows = spark.createDataFrame([(i, i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, row bigint, embedding array<double>")
+    rows = rows.repartition(8)
+    far = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hits = knn.nearest_neighbours(rows, rows, k=1, metric="l2", block_rows=20).collect()
+        pairs = knn.radius_pairs(rows, 0.5, block_rows=20).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r.query_id: r.hit_id for r in hits} == dict(enumerate((far + np.diag([np.inf] * 200)).argmin(axis=1)))
+    assert {(r.a_row, r.b_row) for r in pairs} == set(zip(*np.nonzero(far <= 0.5)))
