@@ -39,6 +39,15 @@ def test_all_pairs_small_blocks(spark):
     assert len({(r.lo, r.hi) for r in got}) == len(got)
 
 
+def test_pairs_are_labelled_before_they_are_listed(spark):
+    v = spark.createDataFrame([(f"d{i:02d}",) for i in range(23)], "drug_id string")
+    linked = {("d00", "d01"), ("d00", "d05"), ("d03", "d22"), ("d21", "d22")}
+    got = G.all_pairs(v, block=4, edges=spark.createDataFrame(sorted(linked), "lo string, hi string"))
+    assert {(r.lo, r.hi) for r in got.collect() if r.label} == linked and got.count() == 23 * 22 // 2
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("LeftOuter")  # the edges join the ranges, not the pairs
+
+
 def test_walks_follow_edges_and_are_reproducible(spark):
     pairs = _pairs(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "e")])
     v, e = G.graph_vertices(pairs), G.simple_edges(pairs)
