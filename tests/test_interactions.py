@@ -67,6 +67,17 @@ def test_walks_follow_edges_and_are_reproducible(spark):
         assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, rows), key=repr)
 
 
+def test_walks_look_up_one_packed_row_per_vertex(spark, monkeypatch):
+    pairs = _pairs(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "e")])
+    v, e = G.graph_vertices(pairs), G.simple_edges(pairs)
+    lists = G.neighbour_lists(v, e)
+    assert dict(lists.dtypes)["near"] == "array<int>"
+    assert sorted(map(tuple, lists.collect())) == [(0, "a", [1, 2]), (1, "b", [0, 2]), (2, "c", [0, 1, 3]), (3, "d", [2]), (4, "e", [])]
+    copied = G.random_walks(v, e, n_walks=3, length=4, q=0.5, seed=3).collect()
+    monkeypatch.setattr(G, "NEIGHBOUR_BYTES", 0)  # lists too large to copy are shuffled
+    assert sorted(G.random_walks(v, e, n_walks=3, length=4, q=0.5, seed=3).collect()) == sorted(copied)
+
+
 def test_biased_walks_prefer_outward_moves(spark):
     # a path graph: with a small q the walk should rarely step back
     pairs = _pairs(spark, [(f"n{i:02d}", f"n{i + 1:02d}") for i in range(20)])
