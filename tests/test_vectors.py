@@ -31,6 +31,15 @@ def test_pca_and_svd_match_numpy(emb):
     assert [r.component for r in svd if r.selected] == list(range(1, m + 1))
 
 
+def test_kmeans_copies_only_the_given_columns_and_clusters(spark, monkeypatch):
+    copied, write = [], V._checkpointed
+    monkeypatch.setattr(V, "_checkpointed", lambda df: copied.append(df.columns) or write(df))
+    points = spark.createDataFrame([(i, [float(i % 2), i / 100]) for i in range(20)], "vec_id long, embedding array<float>")
+    rows = V.cluster_kmeans(points, k=2).collect()
+    assert len({(r.vec_id % 2, r.cluster) for r in rows}) == 2
+    assert copied[0] == ["vec_id", "embedding"] and all(c == ["vec_id", "embedding", "cluster"] for c in copied[1:])
+
+
 def test_kmeans_is_a_fixed_point(emb):
     out = V.cluster_kmeans(emb, k=3).collect()
     x = np.array([r.embedding for r in out])
