@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from quarry.session import checkpoint_root
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: A lookup of at most this many bytes may be copied to every executor.
 BROADCAST_BYTES = 32 << 20
+#: Rows that go to a Python worker at a time where each holds a whole text or set.
+WIDE_ROWS = 1000
 
 
 def whole_text(column: str = "text") -> Column:
@@ -32,6 +35,22 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside this block pass at most ``WIDE_ROWS`` rows to Python at
+    a time.  Spark's usual ten thousand whole texts take hundreds of megabytes in
+    every worker and as many outside the executor's heap.  The session's own
+    setting comes back at the end; results don't depend on it."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if not 0 < int(before) <= WIDE_ROWS:
+        spark.conf.set(name, str(WIDE_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def gathered(df: DataFrame, rows: int, rows_per_task: int = 50_000) -> DataFrame:
     """``df``, of about ``rows`` small rows, in as many partitions as they fill.
     Before a shuffle or a checkpoint this saves a file or two for each empty one."""

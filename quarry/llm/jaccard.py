@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from quarry.llm.common import gathered, join_by_size, settle, whole_text
+from quarry.llm.common import gathered, join_by_size, settle, whole_text, wide_rows
 from quarry.sources.snapshots import materialize
 from quarry.sources.tables import read_table
 
@@ -343,6 +343,11 @@ def similar_groups(docs: DataFrame, leader_rounds: int = 4) -> DataFrame:
     sequence as its only shingle; null texts and those without words have an
     empty set and no link.  doc_id must be a distinct whole number.
     """
+    with wide_rows(docs.sparkSession):
+        return _similar_groups(docs, leader_rounds)
+
+
+def _similar_groups(docs: DataFrame, leader_rounds: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("_text"))
     passed = settle(texts.mapInPandas(_summaries, SUMMARY))
     summary = passed.filter("part IS NULL").select("doc_id", "n_shingles", "sum_a", "sum_b")

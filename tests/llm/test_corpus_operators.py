@@ -241,3 +241,12 @@ def test_mixing_keeps_clashing_columns(spark):
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
     assert {(r.doc_id, r._copy) for r in mixed.collect()} <= {(i, i) for i in range(20)}
+
+
+def test_similar_groups_passes_few_texts_at_a_time(docs, spark, monkeypatch):
+    name, seen, settle = "spark.sql.execution.arrow.maxRecordsPerBatch", [], jaccard.settle
+    before = spark.conf.get(name)
+    monkeypatch.setattr(jaccard, "settle", lambda df: (seen.append(int(spark.conf.get(name))), settle(df))[1])
+    jaccard.similar_groups(docs.limit(5))
+    assert seen and max(seen) <= 1000
+    assert spark.conf.get(name) == before
