@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import join_by_size, settle, whole_text
+from quarry.llm.common import join_by_size, settle, whole_text, wide_rows
 from quarry.llm.exact_dedup import find_duplicates
 from quarry.llm.jaccard import BASE, MESSAGE, mix_bits, owner_of, to_owners
 from quarry.sources.tables import read_table
@@ -50,7 +50,8 @@ def rolling_hashes(codes: np.ndarray, width: int) -> np.ndarray:
 
 
 def windows_and_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the anchor of every window, by its start."""
+    """The hash and the anchor of every window, by its start.  Anchors are mixed anew:
+    the smallest of many hashes is a small number, and most would go to one owner."""
     if len(text) < WINDOW:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     codes = BYTE_VALUES[np.frombuffer(text, np.uint8)]
@@ -59,7 +60,7 @@ def windows_and_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         step = min(covered, span - covered)
         low = np.minimum(low[:-step], low[step:])
         covered += step
-    return rolling_hashes(codes, WINDOW), low
+    return rolling_hashes(codes, WINDOW), mix_bits(low)
 
 
 def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,6 +179,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     other bytes.  Null counts as empty, and shorter texts stay whole.  doc_id must
     be a distinct whole number.
     """
+    with wide_rows(docs.sparkSession):
+        return _remove_repeats(docs)
+
+
+def _remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.encode(whole_text(), "UTF-8").alias("_text"))
     copies = find_duplicates(docs)
     first = copies.groupBy("keep_id").agg(F.min("doc_id").alias("_first"))

@@ -250,3 +250,9 @@ def test_similar_groups_passes_few_texts_at_a_time(docs, spark, monkeypatch):
     jaccard.similar_groups(docs.limit(5))
     assert seen and max(seen) <= 1000
     assert spark.conf.get(name) == before
+
+
+def test_stretches_go_to_all_owners_alike():
+    text = "".join(random.Random(8).choices("abcdefgh ", k=200_000)).encode()  # made up for the test
+    shares = np.bincount(jaccard.owner_of(repeats.stretches(text)[2][:, 0], 20), minlength=20)
+    assert shares.max() < 1.5 * shares.mean()
