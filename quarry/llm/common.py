@@ -57,7 +57,7 @@ def gathered(df: DataFrame, rows: int, rows_per_task: int = 50_000) -> DataFrame
     return df.coalesce(max(8, -(-rows // rows_per_task)))
 
 
-def join_by_size(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str,
+def join_by_size(big: DataFrame, small: DataFrame, on: str | Column | Sequence[str], how: str,
                  small_rows: int, row_bytes: int) -> DataFrame:
     """Join, copying ``small`` to the executors only if its counted size is
     within ``BROADCAST_BYTES``; beyond it both sides are shuffled."""

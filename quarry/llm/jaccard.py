@@ -28,6 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -117,18 +118,20 @@ def shingle_counts(summary: DataFrame) -> np.ndarray:
     return counts.ravel()
 
 
-MESSAGE = "owner int, doc_ids binary, counts binary, shingles binary"
+MESSAGE = "sender bigint, owner int, doc_ids binary, counts binary, shingles binary"
 
 
 def owner_of(hashes: np.ndarray, owners: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int32)
 
 
-def to_owners(owners: int, sets_of: Callable[[pd.DataFrame], Iterator[tuple[int, np.ndarray]]]):
-    """Messages (owner, doc_ids, counts, shingles): the hashes of some documents,
-    cut by owner.  Where a document has rows of hashes, the first of each row decides."""
-    def pack(docs: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
-        shingles, doc = np.concatenate(sets), np.repeat(np.array(docs, np.int64), [len(s) for s in sets])
+def to_owners(owners: int, sets_of: Callable[[pd.DataFrame], Iterator[tuple[int, np.ndarray]]],
+              packed: Callable[[np.ndarray], bytes] = np.ndarray.tobytes):
+    """Messages (sender, owner, doc_ids, counts, shingles): the hashes of some documents,
+    which ``sender`` numbers, cut by owner.  Where a document has rows of hashes, the first of each row decides.
+    ``packed`` turns the hashes for one owner into bytes."""
+    def pack(sender: int, docs: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
+        shingles, doc = np.concatenate(sets), np.repeat(np.arange(len(docs)), [len(s) for s in sets])
         owner = owner_of(shingles.reshape(len(shingles), -1)[:, 0], owners)
         order = np.argsort(owner, kind="stable")
         shingles, doc, owner = shingles[order], doc[order], owner[order]
@@ -137,21 +140,21 @@ def to_owners(owners: int, sets_of: Callable[[pd.DataFrame], Iterator[tuple[int,
         for o in np.flatnonzero(np.diff(edges)):
             a, b = edges[o], edges[o + 1]
             starts = np.flatnonzero(np.diff(doc[a:b], prepend=doc[a] - 1))
-            rows.append((o, doc[a:b][starts].tobytes(), np.diff(starts, append=b - a).astype(np.int32).tobytes(), shingles[a:b].tobytes()))
-        return pd.DataFrame(rows, columns=["owner", "doc_ids", "counts", "shingles"])
+            rows.append((sender, o, np.array(docs, np.int64)[doc[a:b][starts]].tobytes(), np.diff(starts, append=b - a).astype(np.int32).tobytes(), packed(shingles[a:b])))
+        return pd.DataFrame(rows, columns=["sender", "owner", "doc_ids", "counts", "shingles"])
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        docs, sets, held = [], [], 0
+        docs, sets, held, sender = [], [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc_id, hashes in sets_of(batch):
                 docs.append(doc_id)
                 sets.append(hashes)
                 held += sets[-1].nbytes
                 if held >= CHUNK_BYTES:
-                    yield pack(docs, sets)
-                    docs, sets, held = [], [], 0
+                    yield pack(sender, docs, sets)
+                    docs, sets, held, sender = [], [], 0, sender + 1
         if held:
-            yield pack(docs, sets)
+            yield pack(sender, docs, sets)
 
     return send
 

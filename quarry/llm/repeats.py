@@ -17,7 +17,7 @@ Whole copies of an earlier text are known from exact deduplication and send noth
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -78,11 +78,50 @@ def _stretch_sets(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
     return ((doc_id, stretches(text)[2]) for doc_id, text in zip(batch["doc_id"], batch["_text"], strict=True))
 
 
+def _packed_stretches(pairs: np.ndarray) -> bytes:
+    """Half of each anchor, and the stretches' hashes.  The owner follows from the other
+    half; where two anchors agree in this one, their stretches are only compared by window."""
+    return pairs[:, 0].astype(np.uint32).tobytes() + pairs[:, 1].tobytes()
+
+
+def _unpacked_stretches(messages: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    return (np.concatenate([np.frombuffer(m, np.uint32, len(m) // 12) for m in messages]),
+            np.concatenate([np.frombuffer(m, np.uint64, len(m) // 12, len(m) // 12 * 4) for m in messages]))
+
+
+#: An owner's answer to a message: a value for each hash, in the message's order.
+ANSWER = "sender bigint, owner int, doc_ids binary, counts binary, said binary"
+
+
+def _answer(messages: pd.DataFrame, said: np.ndarray, pack: Callable[[np.ndarray], np.ndarray]) -> pd.DataFrame:
+    ends = np.cumsum([np.frombuffer(c, np.int32).sum() for c in messages["counts"]])
+    return messages[["sender", "owner", "doc_ids", "counts"]].assign(said=[pack(part).tobytes() for part in np.split(said, ends[:-1])])
+
+
+def _by_document(unpack: Callable[[np.ndarray], np.ndarray]):
+    """The answers to one sender, by document and then by owner: one row for each document, none if all is 0."""
+    def collect(answers: pd.DataFrame) -> pd.DataFrame:
+        ids, counts, said = [], [], []
+        for row in answers.sort_values("owner").itertuples():
+            doc, n = np.frombuffer(row.doc_ids, np.int64), np.frombuffer(row.counts, np.int32)
+            once = ~pd.Series(doc).duplicated().to_numpy()  # a repeated row has the same answers
+            ids.append(doc[once])
+            counts.append(n[once])
+            said.append(unpack(np.frombuffer(row.said, np.uint8))[: n.sum()][np.repeat(once, n)])
+        doc, said = np.repeat(np.concatenate(ids), np.concatenate(counts)), np.concatenate(said)
+        order = np.argsort(doc, kind="stable")
+        docs, starts = np.unique(doc[order], return_index=True)
+        rows = [(i, part.tobytes(), bool((part == DOUBTFUL).any())) for i, part in zip(docs, np.split(said[order], starts[1:]), strict=True) if part.any()]
+        return pd.DataFrame(rows, columns=["doc_id", "said", "doubtful"])
+
+    return collect
+
+
 def _judge(messages: pd.DataFrame) -> pd.DataFrame:
-    """For every document's stretches at one owner, in their order, REPEATED, DOUBTFUL or 0; nothing if all are 0."""
+    """For every stretch at one owner REPEATED, DOUBTFUL or 0."""
     ids = np.concatenate([np.frombuffer(d, np.int64) for d in messages["doc_ids"]])
     counts = np.concatenate([np.frombuffer(c, np.int32) for c in messages["counts"]])
-    anchor, content = np.concatenate([np.frombuffer(s, np.uint64).reshape(-1, 2) for s in messages["shingles"]]).T
+    anchor, content = _unpacked_stretches(messages["shingles"])
     doc = np.repeat(ids, counts)
     order = np.lexsort((doc, content, anchor))
     anchor, content, doc = anchor[order], content[order], doc[order]
@@ -93,63 +132,50 @@ def _judge(messages: pd.DataFrame) -> pd.DataFrame:
     mixed = (np.add.reduceat(new_stretch.astype(np.int64), starts) > 1) & (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts))
     states = np.empty(len(doc), np.uint8)
     states[order] = np.where(doc > holder, REPEATED, np.where(np.repeat(mixed, np.diff(starts, append=len(doc))), DOUBTFUL, 0))
-    edges = np.concatenate([[0], np.cumsum(counts)])
-    rows = [(i, messages["owner"].iloc[0], states[a:b].tobytes(), bool((states[a:b] == DOUBTFUL).any()))
-            for i, a, b in zip(ids, edges, edges[1:], strict=False) if states[a:b].any()]
-    return pd.DataFrame(rows, columns=["doc_id", "owner", "states", "doubtful"])
+    return _answer(messages, states, np.asarray)
 
 
-def _window_states(text: bytes, parts: list | None, owners: int) -> tuple[np.ndarray, np.ndarray]:
+def _window_states(text: bytes, said: bytes, owners: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows' hashes, and what the owners said of the stretch that each is in."""
     windows, n, pairs = stretches(text)
-    owner = owner_of(pairs[:, 0], owners)
-    order = np.argsort(owner, kind="stable")
-    states = np.zeros(len(n), np.uint8)
-    for part in parts if parts is not None else []:
-        at = np.searchsorted(owner, part["owner"], sorter=order)
-        said = np.frombuffer(part["states"], np.uint8)
-        states[order[at: at + len(said)]] = said
+    states = np.empty(len(n), np.uint8)
+    states[np.argsort(owner_of(pairs[:, 0], owners), kind="stable")] = np.frombuffer(said, np.uint8)
     return windows, np.repeat(states, n)
 
 
 def _doubtful_windows(owners: int):
     def sets(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-        for doc_id, text, parts in zip(batch["doc_id"], batch["_text"], batch["parts"], strict=True):
-            windows, states = _window_states(text, parts, owners)
+        batch = batch[batch["_text"].notna()]
+        for doc_id, text, said in zip(batch["doc_id"], batch["_text"], batch["said"], strict=True):
+            windows, states = _window_states(text, said, owners)
             yield doc_id, np.unique(windows[states == DOUBTFUL])
 
     return sets
 
 
 def _earlier(messages: pd.DataFrame) -> pd.DataFrame:
-    """For every document's hashes at one owner, the bitmap of those that a smaller doc_id has too."""
-    ids = [np.frombuffer(d, np.int64) for d in messages["doc_ids"]]
+    """For every hash at one owner whether a smaller doc_id has it too, as a bitmap."""
+    ids = np.concatenate([np.frombuffer(d, np.int64) for d in messages["doc_ids"]])
     counts = np.concatenate([np.frombuffer(c, np.int32) for c in messages["counts"]])
     hashes = np.concatenate([np.frombuffer(s, np.uint64) for s in messages["shingles"]])
-    ids = np.concatenate(ids)
     doc = np.repeat(ids, counts)
     order = np.argsort(hashes, kind="stable")
     starts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
     first = np.empty(len(doc), np.int64)
     first[order] = np.repeat(np.minimum.reduceat(doc[order], starts), np.diff(starts, append=len(doc)))
-    edges = np.concatenate([[0], np.cumsum(counts)])
-    return pd.DataFrame({"doc_id": ids, "owner": messages["owner"].iloc[0], "n": counts,
-                         "bitmap": [np.packbits(doc[a:b] > first[a:b]).tobytes() for a, b in zip(edges, edges[1:], strict=False)]})
+    return _answer(messages, doc > first, np.packbits)
 
 
-def _kept_parts(text: bytes, parts: list | None, answers: list | None, copy: bool, owners: int) -> list[tuple[int, int]]:
+def _kept_parts(text: bytes, said: bytes | None, earlier: bytes | None, owners: int) -> list[tuple[int, int]]:
     """(start, end) of what stays of the text."""
-    if copy and len(text) >= WINDOW:
-        return []
-    if parts is None or not len(text):
+    if said is None or not len(text):
         return [(0, len(text))] if text else []
-    windows, states = _window_states(text, parts, owners)
+    windows, states = _window_states(text, said, owners)
     repeated = states == REPEATED
-    if answers is not None:
-        flags = np.concatenate([np.unpackbits(np.frombuffer(a["bitmap"], np.uint8))[: a["n"]] for a in sorted(answers, key=lambda a: a["owner"])])
+    if earlier is not None:
         doubtful = np.flatnonzero(states == DOUBTFUL)
         hashes = windows[doubtful]
-        repeated[doubtful] = flags[np.searchsorted(np.unique(hashes), hashes)] == 1
+        repeated[doubtful] = np.frombuffer(earlier, np.uint8)[np.searchsorted(np.unique(hashes), hashes)] == 1
     starts = np.flatnonzero(repeated)
     cover = np.bincount(starts, minlength=len(text) + 1) - np.bincount(starts + WINDOW, minlength=len(text) + 1)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], np.cumsum(cover)[:-1] == 0, [False]]).astype(np.int8)))
@@ -160,11 +186,11 @@ def _cut(owners: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, parts, answers, copy in zip(batch["doc_id"], batch["_text"], batch["parts"], batch["answers"], batch["copy"], strict=True):
-                spans = _kept_parts(text, parts, answers, bool(copy), owners)
+            for doc_id, n_bytes, text, said, earlier in zip(*(batch[c] for c in ("doc_id", "n_bytes", "_text", "said", "earlier")), strict=True):
+                spans = _kept_parts(text, said, earlier, owners) if text is not None else []
                 kept = b"".join([text[a:b] for a, b in spans])
-                gaps = np.diff([0, *[x for span in spans for x in span], len(text)])[::2]
-                rows.append((doc_id, len(text), len(text) - len(kept), int((gaps > 0).sum()), kept))
+                gaps = np.diff([0, *[x for span in spans for x in span], n_bytes])[::2]
+                rows.append((doc_id, n_bytes, n_bytes - len(kept), int((gaps > 0).sum()), kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return cut
@@ -190,16 +216,21 @@ def _remove_repeats(docs: DataFrame) -> DataFrame:
     copies = settle(copies.join(first, "keep_id").filter("doc_id > _first").select("doc_id", F.lit(True).alias("copy")))
     n_bytes = texts.agg(F.coalesce(F.sum(F.octet_length("_text")), F.lit(0))).first()[0]
     owners = max(1, n_bytes // (8 * OWNER_HASHES))
-    originals = join_by_size(texts, copies.drop("copy"), "doc_id", "left_anti", copies.count(), 16)
-    judged = settle(originals.mapInPandas(to_owners(owners, _stretch_sets), MESSAGE)
-                    .groupBy("owner").applyInPandas(_judge, "doc_id bigint, owner int, states binary, doubtful boolean")
-                    .groupBy("doc_id").agg(F.collect_list(F.struct("owner", "states")).alias("parts"), F.max("doubtful").alias("doubtful")))
-    answers = settle(texts.join(judged.filter("doubtful"), "doc_id").mapInPandas(to_owners(owners, _doubtful_windows(owners)), MESSAGE)
-                     .groupBy("owner").applyInPandas(_earlier, "doc_id bigint, owner int, n int, bitmap binary")
-                     .groupBy("doc_id").agg(F.collect_list(F.struct("owner", "n", "bitmap")).alias("answers")))
-    facts = judged.drop("doubtful").join(answers, "doc_id", "left").unionByName(copies, allowMissingColumns=True)
-    return (texts.join(facts, "doc_id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
-            .mapInPandas(_cut(owners), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
+    # nothing stays of a copy, so its text isn't moved
+    gone = F.col("copy").isNotNull() & (F.octet_length("_text") >= WINDOW)
+    texts = (join_by_size(texts, copies.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left", copies.count(), 16)
+             .select("doc_id", F.octet_length("_text").alias("n_bytes"), "copy", F.when(~gone, F.col("_text")).alias("_text")))
+    judged = settle(texts.filter("copy IS NULL").select("doc_id", "_text").mapInPandas(to_owners(owners, _stretch_sets, _packed_stretches), MESSAGE)
+                    .groupBy("owner").applyInPandas(_judge, ANSWER)
+                    .groupBy("sender").applyInPandas(_by_document(np.asarray), "doc_id bigint, said binary, doubtful boolean").dropDuplicates(["doc_id"]))
+    # Both the windows and the cut start from this join, in one query: Spark moves the texts once for both.
+    # It sees that only as long as no column of the copies' table has the identity of a text's column.
+    known = texts.join(judged, "doc_id", "left")
+    answers = (known.withColumn("_text", F.when(F.col("doubtful"), F.col("_text"))).mapInPandas(to_owners(owners, _doubtful_windows(owners)), MESSAGE)
+               .groupBy("owner").applyInPandas(_earlier, ANSWER)
+               .groupBy("sender").applyInPandas(_by_document(np.unpackbits), "doc_id bigint, said binary, doubtful boolean")
+               .select("doc_id", F.col("said").alias("earlier")).dropDuplicates(["doc_id"]))
+    return known.join(answers, "doc_id", "left").mapInPandas(_cut(owners), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -256,3 +257,27 @@ def test_stretches_go_to_all_owners_alike():
     text = "".join(random.Random(8).choices("abcdefgh ", k=200_000)).encode()  # made up for the test
     shares = np.bincount(jaccard.owner_of(repeats.stretches(text)[2][:, 0], 20), minlength=20)
     assert shares.max() < 1.5 * shares.mean()
+
+
+def test_repeated_passages_move_texts_once(docs, spark, tmp_path):
+    """The texts cross the network once in the last step, though it reads them twice."""
+    docs.write.parquet(str(tmp_path / "docs"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = repeats.remove_repeats(spark.read.parquet(str(tmp_path / "docs")))
+        cut.collect()
+        plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count(" AS n_bytes#") == 1 and "ReusedExchange" in plan  # one projection of the texts, read again
+
+
+def test_owners_answer_by_message():
+    """One row for each message, not for each document at each owner: those would grow with their product."""
+    doc_ids, counts = np.arange(3), np.full(3, 2, np.int32)
+    hashes = np.array([1, 2, 2, 3, 1, 9], np.uint64)
+    messages = pd.DataFrame({"sender": [5], "owner": [0], "doc_ids": [doc_ids.tobytes()], "counts": [counts.tobytes()], "shingles": [hashes.tobytes()]})
+    answers = repeats._earlier(messages)
+    assert len(answers) == 1
+    rows = repeats._by_document(np.unpackbits)(answers)
+    assert dict(zip(rows["doc_id"], rows["said"], strict=True)) == {1: b"\1\0", 2: b"\1\0"}
