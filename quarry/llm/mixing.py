@@ -1,12 +1,16 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-Every source's documents are shuffled and laid end to end.  The mix takes this
-stream from its start, over again when it is used up, and cuts it where the
-source's target is reached, so a source of any size gets its share to the word.
-What a source gives is spread evenly over the mix, from a starting point of its
-own.  The starting points follow a golden-ratio sequence and never clump, so any
-stretch of the mix holds the sources close to their target shares, also where
-many sources have a document or two each.
+The mix is a sequence of slots.  Slot i falls on the i-th point of a golden-ratio
+sequence in [0, 1), and the source whose share of the unit interval holds the
+point fills the slot.  Such points never clump, so any stretch of the mix holds
+the sources close to their target shares.
+
+Every source's documents are shuffled and laid end to end, over again when they are
+used up, until the source's target is reached.  This stream is cut into as many
+blocks of equally many words as the source has slots, so targets are met to the
+word.  The slots of a source are ranked, and each takes the block of its rank,
+counted from a starting rank of the source's own.  Where there are many small
+sources, each still gets a few slots, with smaller blocks.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from quarry.sources.tables import read_table
 #: The golden ratio's inverse as a fraction of 2**31, rounded to an odd number: multiples of it modulo 2**31 visit every value once.
 GOLDEN_STEP = 1_327_217_885
 POINT_RANGE = 1 << 31
+#: Slots of a mix: one for so many documents, within these bounds, and so many for each source at least.
+ROWS_PER_SLOT, FEWEST_SLOTS, MOST_SLOTS, SLOTS_PER_SOURCE = 8, 1 << 12, 1 << 22, 48
 
 
 def source_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
@@ -43,6 +49,26 @@ def source_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
             .drop("_full_at", "_level"))
 
 
+def scheduled_slots(sources: DataFrame, n_sources: int, n_slots: int) -> DataFrame:
+    """(_key, slot, _rank): the source that fills each slot of the mix, and the slot's rank in it.
+
+    A source's share of the interval is that of its target, but at least a sixteenth
+    of an equal share: with ``SLOTS_PER_SOURCE`` slots a source, some point falls there."""
+    everything, upto = Window.partitionBy(), Window.orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = max(4096, n_sources)
+    shares = (sources.filter("target > 0")
+              .withColumn("_width", F.greatest("target", F.sum("target").over(everything) / (16 * n_sources)))
+              .withColumn("_upto", F.sum("_width").over(upto))
+              .withColumn("_high", F.col("_upto") / F.max("_upto").over(everything))
+              .select("_key", F.lag("_high", 1, 0.0).over(Window.orderBy("_key")).alias("_low"), "_high")
+              .withColumn("_cell", F.explode(F.sequence(F.floor(F.col("_low") * cells), F.least(F.floor(F.col("_high") * cells), F.lit(cells - 1))))))
+    slots = (sources.sparkSession.range(n_slots).withColumnRenamed("id", "slot")
+             .withColumn("_point", F.col("slot") * GOLDEN_STEP % POINT_RANGE / float(POINT_RANGE))
+             .withColumn("_cell", F.floor(F.col("_point") * cells)))
+    filled = settle(slots.join(shares, "_cell").filter("_point >= _low AND _point < _high").select("_key", "slot"))
+    return running_total(filled, ["_key"], "slot", F.lit(1), "_rank", n_slots.bit_length(), bits_for(n_slots))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = 3,
                 seed: int = 17) -> DataFrame:
     """How much the mix takes of every row of ``docs`` (doc_id, source, text).
@@ -54,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats:
     Returns one row per input row: doc_id, source, size (words), source_size,
     target (words wanted of the source), taken (words the mix takes, repeats
     counted), copies (``taken`` in whole documents, rounded) and place (where in
-    the mix, from 0 to 1, the document first stands; null if it is not taken).
+    the mix, from 0 to 1, the slot lies that the document first stands in; null if it is not taken).
     A source's ``taken`` adds up to its target, rounded to whole words and at
     least 1; one document per source is cut there.  The first document of a
     source counts as one copy at least, so that no source is lost.
@@ -65,7 +91,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats:
     slim = settle(docs.select(
         "doc_id", "source", word_count().alias("size"),
         F.concat(F.when(F.col("source").isNull(), "1").otherwise("0"), F.coalesce("source", F.lit(""))).alias("_key"),
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 32)).alias("_order")))
+        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 32)).alias("_order"),
+        F.monotonically_increasing_id().alias("_row")))
     sources = slim.groupBy("_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"),
                                        F.count(F.lit(1)).alias("_rows"))
     if weights is None:
@@ -76,21 +103,29 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats:
         sources = (sources.join(given, F.col("source").eqNullSafe(F.col("_given")), "left")
                    .drop("_given").fillna(1.0, ["weight"]))
     wanted = F.when(F.col("source_size") > 0, F.greatest(F.round("target").cast("bigint"), F.lit(1))).otherwise(0)
-    length = F.greatest("source_size", F.lit(1))
-    sources = settle(source_targets(sources, max_repeats)
-                     .withColumn("_passes", F.floor(wanted / length)).withColumn("_rest", wanted % length)
+    sources = settle(source_targets(sources, max_repeats).withColumn("_wanted", wanted)
                      .withColumn("_from", F.row_number().over(Window.orderBy("_key")).cast("bigint") * GOLDEN_STEP % POINT_RANGE / float(POINT_RANGE)))
     rows, n_sources = sources.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.count(F.lit(1))).first()
-    facts = sources.select("_key", "source_size", "target", "_passes", "_rest", "_from")
-
-    placed = running_total(slim, ["_key"], "_order", F.col("size"), "_start", 32, bits_for(rows), ties=["doc_id"])
-    cut = F.least(F.greatest(F.col("_rest") - F.col("_start"), F.lit(0)), F.col("size"))
+    n_slots = max(FEWEST_SLOTS, min(rows // ROWS_PER_SLOT, MOST_SLOTS), SLOTS_PER_SOURCE * n_sources)
+    slots = settle(scheduled_slots(sources, n_sources, n_slots))
+    facts = settle(sources.join(slots.groupBy("_key").agg(F.count(F.lit(1)).alias("_slots")), "_key", "left")
+                   .select("_key", "source_size", "target", "_wanted", "_slots", F.floor(F.col("_from") * F.col("_slots")).alias("_first")))
+
+    placed = settle(join_by_size(running_total(slim, ["_key"], "_order", F.col("size"), "_start", 32, bits_for(rows), ties=["doc_id"]),
+                                 facts, "_key", "inner", n_sources, 100))
+    # where the document stands in the source's stream, in each pass; block r ends before word (r + 1) * wanted / slots
+    passes = (placed.filter("size > 0 AND _start < _wanted")
+              .withColumn("_pass", F.explode(F.expr("sequence(0L, (_wanted - 1 - _start) div source_size)")))
+              .withColumn("_at", F.expr("_start + _pass * source_size")).withColumn("_end", F.expr("least(_at + size, _wanted)")))
+    pieces = (passes.withColumn("_block", F.explode(F.expr("sequence(((_at + 1) * _slots - 1) div _wanted, (_end * _slots - 1) div _wanted)")))
+              .withColumn("_words", F.expr("least(_end, (_block + 1) * _wanted div _slots) - greatest(_at, _block * _wanted div _slots)"))
+              .select("_row", "_key", "_block", "_words", F.expr("(_block + _first) % _slots").alias("_rank")))
+    taken = (pieces.join(slots, ["_key", "_rank"]).groupBy("_row")
+             .agg(F.sum("_words").alias("taken"), F.min(F.struct("_block", "slot"))["slot"].alias("_slot")))
     copies = F.greatest(F.round(F.col("taken") / F.col("size")), F.when(F.col("_start") == 0, 1).otherwise(0))
-    return (join_by_size(placed, facts, "_key", "inner", n_sources, 100)
-            .withColumn("taken", F.col("_passes") * F.col("size") + cut)
+    return (placed.join(taken, "_row", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("bigint")))
             .select("doc_id", "source", "size", "source_size", "target", "taken",
-                    F.when(F.col("taken") > 0, copies).otherwise(0).cast("int").alias("copies"),
-                    F.when(F.col("taken") > 0, (F.col("_from") + F.col("_start") / F.col("target")) % 1).alias("place")))
+                    F.when(F.col("taken") > 0, copies).otherwise(0).cast("int").alias("copies"), (F.col("_slot") / n_slots).alias("place")))
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

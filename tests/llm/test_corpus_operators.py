@@ -281,3 +281,15 @@ def test_owners_answer_by_message():
     assert len(answers) == 1
     rows = repeats._by_document(np.unpackbits)(answers)
     assert dict(zip(rows["doc_id"], rows["said"], strict=True)) == {1: b"\1\0", 2: b"\1\0"}
+
+
+def test_mix_holds_targets_in_every_stretch(spark):
+    """Slots follow the targets all along the mix, and small sources have some too."""
+    sources = spark.createDataFrame([("0a", 5000.0), ("0b", 3000.0), ("0c", 2000.0), ("0d", 1.0)], "_key string, target double")
+    slots = mixing.scheduled_slots(sources, 4, 4096).toPandas()
+    assert sorted(slots["slot"]) == list(range(4096))
+    for _, stretch in slots.groupby(slots["slot"] // 256):
+        shares = stretch["_key"].value_counts(normalize=True)
+        assert abs(shares["0a"] - 0.49) < 0.03 and abs(shares["0b"] - 0.295) < 0.03 and shares["0d"] > 0
+    for _, own in slots.sort_values("slot").groupby("_key"):
+        assert list(own["_rank"]) == list(range(len(own)))
