average_clustering: list the triangles once

Symptom: average_clustering shuffled and computed about twice as much as clustering_coefficient, whose result it averages.
Evidence: its plan joined the edges to triangles twice, once for the coefficients and once to count them; over 728,000 pair rows the two joins made 20.4 million rows.
Fix: every triangle counts at its three corners, so the number of triangles is a third of the sum that the coefficients already need.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1003 -> 415 s, shuffle 2.92 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 742 -> 135 MB; at 6 GB of input CPU 4082 -> 1430 s, shuffle 17.73 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.59 GB, longest task 49 -> 9 s, peak JVM execution memory of a task 574 -> 638 MB; with hot keys, at 1 GB of input CPU 988 -> 375 s, shuffle 2.92 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 742 -> 135 MB.

@@ -146,14 +146,11 @@ def clustering_coefficient(pairs: DataFrame) -> DataFrame:
 
 
 def average_clustering(pairs: DataFrame) -> DataFrame:
-    """Mean local coefficient and the number of distinct triangles, from one
-    aggregate over the tagged union of vertices and triangles."""
-    per_vertex = clustering_coefficient(pairs).select(F.lit("c").alias("t"), "coefficient")
-    tri = triangles(graph_vertices(pairs), simple_edges(pairs)).select(
-        F.lit("t").alias("t"), F.lit(None).cast("double").alias("coefficient"))
-    return per_vertex.unionByName(tri).agg(
-        F.avg(F.when(F.col("t") == "c", F.col("coefficient"))).cast("double").alias("average_coefficient"),
-        F.count_if(F.col("t") == "t").cast("bigint").alias("n_triangles"))
+    """Mean local coefficient and the number of distinct triangles, each of
+    which counts at its three corners."""
+    return clustering_coefficient(pairs).agg(
+        F.avg("coefficient").alias("average_coefficient"),
+        F.coalesce(F.expr("sum(triangles) div 3"), F.lit(0)).cast("bigint").alias("n_triangles"))
 
 
 def neighbor_jaccard(pairs: DataFrame) -> DataFrame:

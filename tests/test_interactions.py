@@ -32,6 +32,21 @@ def _pairs(spark, rows):
                                  "drug_a string, drug_b string, side_effect_id string")
 
 
+def test_average_clustering_lists_the_triangles_once(spark, monkeypatch):
+    rows = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "b"), ("e", "e"), (None, "f"), ("f", "a"), (None, None)]
+    listed = []
+    monkeypatch.setattr(G, "triangles", lambda *args, f=G.triangles: listed.append(1) or f(*args))
+    got = G.average_clustering(_pairs(spark, rows))
+    assert dict(got.dtypes) == {"average_coefficient": "double", "n_triangles": "bigint"}
+    mean, n = got.first()
+    assert n == 2 and mean == pytest.approx((1 / 3 + 2 / 3 + 2 / 3 + 1 + 0 + 0) / 6) and len(listed) == 1
+
+
+@pytest.mark.parametrize("rows,mean", [([], None), ([(None, None)], None), ([("e", "e"), ("a", "b")], 0.0)])
+def test_average_clustering_without_triangles(spark, rows, mean):
+    assert tuple(G.average_clustering(_pairs(spark, rows)).first()) == (mean, 0)
+
+
 def test_all_pairs_small_blocks(spark):
     v = spark.createDataFrame([(f"d{i:02d}",) for i in range(23)], "drug_id string")
     got = G.all_pairs(v, block=4).collect()
