clustering_coefficient, average_clustering: close neighbour pairs where they are built

Symptom: with ten times the pair rows, clustering_coefficient shuffled 135 MB instead of 3.
Evidence: 115 of the 135 MB shuffled were 13.5 million pairs of neighbours, sent and sorted as text to be matched with the edges that close them; stage times were highest there.
Fix: vertices are numbered by degree and dealt to groups, and every three groups have a task that gets the edges between them. It builds the neighbour pairs and closes them on the spot, so only edges are shuffled. The edges are also read from the pair rows once instead of several times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 687 -> 402 s, shuffle 1.75 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 673 -> 135 MB; at 6 GB of input CPU 2846 -> 1770 s, shuffle 10.71 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.59 GB, longest task 53 -> 12 s, peak JVM execution memory of a task 574 -> 638 MB; with hot keys, at 1 GB of input CPU 769 -> 450 s, shuffle 1.75 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 673 -> 135 MB.

@@ -8,7 +8,8 @@ hub's degree where the result does not require it:
 
 * triangles are listed once, at their lowest-ranked corner, after orienting
   every edge from the lower to the higher (degree, id) rank; a hub then has a
-  small out-degree and no task enumerates its neighbour pairs;
+  small out-degree and no task enumerates its neighbour pairs, and the pairs
+  are closed in the task that builds them;
 * all-pairs labels come from generated index ranges joined back to the vertex
   index (an equi-join), not from a Cartesian product;
 * random walks pick neighbours by their place in a vertex's packed list, so a
@@ -104,41 +105,48 @@ def degree_distribution(pairs: DataFrame) -> DataFrame:
                     (F.col("n_vertices") / F.lit(max(n, 1))).cast("double").alias("share")))
 
 
-def _ranked_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Edges oriented from the lower to the higher (degree, id) rank."""
-    deg = degrees(vertices, edges)
-    r = deg.select("drug_id", F.struct("degree", "drug_id").alias("rank"))
-    ra = r.select(F.col("drug_id").alias("lo"), F.col("rank").alias("rank_lo"))
-    rb = r.select(F.col("drug_id").alias("hi"), F.col("rank").alias("rank_hi"))
-    e = edges.join(ra, "lo").join(rb, "hi")
-    low_first = F.col("rank_lo") < F.col("rank_hi")
-    return e.select(F.when(low_first, F.col("lo")).otherwise(F.col("hi")).alias("u"),
-                    F.when(low_first, F.col("hi")).otherwise(F.col("lo")).alias("v"),
-                    F.when(low_first, F.col("rank_hi")).otherwise(F.col("rank_lo")).alias("rank_v"))
+#: Edges of each side that one task joins to triangles, about.
+EDGES_PER_TASK = 250_000
 
 
-def triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every triangle once, as (x, y, z) with x its lowest-ranked corner.
+def _ranked_edges(ranks: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges as the ranks of their ends, u < v."""
+    n = ranks.count()
+    return (edges.join(small_side(ranks.select(F.col("drug_id").alias("lo"), F.col("rank").alias("_lo")), n), "lo")
+            .join(small_side(ranks.select(F.col("drug_id").alias("hi"), F.col("rank").alias("_hi")), n), "hi")
+            .select(F.least("_lo", "_hi").alias("u"), F.greatest("_lo", "_hi").alias("v")))
 
-    With edges oriented by (degree, id) rank every vertex has at most
-    sqrt(2m) out-neighbours, so the wedges enumerated per vertex are bounded
-    even for hubs (the compact-forward method)."""
-    o = _ranked_edges(vertices, edges)
-    o1 = o.select(F.col("u").alias("x"), F.col("v").alias("y"), F.col("rank_v").alias("ry"))
-    o2 = o.select(F.col("u").alias("x2"), F.col("v").alias("z"), F.col("rank_v").alias("rz"))
-    wedges = o1.join(o2, (o1["x"] == o2["x2"]) & (o1["ry"] < o2["rz"])).select("x", "y", "z")
-    closing = o.select(F.col("u").alias("cy"), F.col("v").alias("cz"))
-    return wedges.join(closing, (wedges["y"] == closing["cy"]) & (wedges["z"] == closing["cz"]),
-                       "left_semi")
+
+def triangles(ranks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every triangle once, as the ranks x < y < z of its corners.
+
+    ``ranks`` numbers the vertices by degree, so every vertex has at most
+    sqrt(2m) neighbours of higher rank, and the wedges (x to y, x to z) stay
+    bounded even for hubs (the compact-forward method).  Wedges far outnumber
+    edges and are never shuffled: ranks are dealt to groups, and the task of
+    every three groups gets the edges between them, which is all it needs to
+    build its wedges and to close them.  An edge is sent once per group and side."""
+    ranked = materialize(_ranked_edges(ranks, edges), "ranked-edges")
+    n = 3 + math.isqrt(ranked.count() // EDGES_PER_TASK)
+    third = ranked.select("u", "v", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("third"))
+
+    def side(a: str, b: str, groups: Sequence[str]) -> DataFrame:
+        task = reduce(lambda sofar, group: sofar * n + F.col(group) % n, groups, F.lit(0))
+        return (third.select(task.cast("int").alias("task"), F.col("u").alias(a), F.col("v").alias(b))
+                .repartitionById(n ** 3, F.col("task")))
+
+    xy, xz, yz = side("x", "y", ["u", "v", "third"]), side("x", "z", ["u", "third", "v"]), side("y", "z", ["third", "u", "v"])
+    wedges = xy.join(xz.hint("shuffle_hash"), ["task", "x"]).filter("y < z")
+    return wedges.join(yz.hint("shuffle_hash"), ["task", "y", "z"], "left_semi").select("x", "y", "z")
 
 
 def clustering_coefficient(pairs: DataFrame) -> DataFrame:
     vertices = graph_vertices(pairs)
-    edges = simple_edges(pairs)
-    tri = triangles(vertices, edges)
-    corner = (tri.select(F.explode(F.array("x", "y", "z")).alias("drug_id"))
-              .groupBy("drug_id").agg(F.count(F.lit(1)).alias("triangles")))
-    d = degrees(vertices, edges).join(corner, "drug_id", "left")
+    edges = materialize(simple_edges(pairs), "edges")
+    ranks = materialize(with_row_index(degrees(vertices, edges), [F.col("degree"), F.col("drug_id")], "rank"), "ranks")
+    corner = (triangles(ranks, edges).select(F.explode(F.array("x", "y", "z")).alias("rank"))
+              .groupBy("rank").agg(F.count(F.lit(1)).alias("triangles")))
+    d = ranks.join(corner, "rank", "left")
     t = F.coalesce("triangles", F.lit(0)).cast("bigint")
     coef = F.when(F.col("degree") < 2, F.lit(0.0)).otherwise(
         F.lit(2.0) * t / (F.col("degree") * (F.col("degree") - 1)))

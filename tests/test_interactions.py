@@ -1,4 +1,6 @@
+import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +49,32 @@ def test_average_clustering_without_triangles(spark, rows, mean):
     assert tuple(G.average_clustering(_pairs(spark, rows)).first()) == (mean, 0)
 
 
+@pytest.mark.parametrize("edges_per_task", [250_000, 20])
+def test_clustering_matches_brute_force(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(G, "EDGES_PER_TASK", edges_per_task)
+    draw = random.Random(5)
+    links = {tuple(draw.sample(range(40), 2)) for _ in range(260)} | {(0, i) for i in range(1, 60)}  # 0 is a hub
+    rows = [(f"d{a:02d}", f"d{b:02d}") for a, b in links]
+    near = {}
+    for a, b in rows:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    near |= {"alone": set(), "half": set()}
+    expected = {v: (len(s), sum(b in near[a] for a, b in itertools.combinations(s, 2))) for v, s in near.items()}
+    got = G.clustering_coefficient(_pairs(spark, rows + rows[:30] + [("alone", "alone"), ("half", None), (None, None)])).collect()
+    assert {r.drug_id: (r.degree, r.triangles) for r in got} == expected and len(got) == len(expected)
+    assert all(r.coefficient == pytest.approx(2 * r.triangles / (r.degree * (r.degree - 1)) if r.degree > 1 else 0) for r in got)
+
+
+def test_neighbour_pairs_are_closed_where_they_are_built(spark):
+    edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("c", "d")], "lo string, hi string")
+    ranks = spark.createDataFrame([("d", 0), ("a", 1), ("b", 2), ("c", 3)], "drug_id string, rank bigint")
+    got = G.triangles(ranks, edges)
+    assert [tuple(r) for r in got.collect()] == [(1, 2, 3)]
+    plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange ") == 3 and plan.count("REPARTITION_BY_NUM") == 3  # only the three sides of edges
+
+
 def test_all_pairs_small_blocks(spark):
     v = spark.createDataFrame([(f"d{i:02d}",) for i in range(23)], "drug_id string")
     got = G.all_pairs(v, block=4).collect()
