op1_permutation_index: collect the hits of a block in one table

Symptom: the nearest-vector search spends nine tenths of its CPU in Python.
Evidence: a profile of one block showed about a quarter of the time of each query in building a small table for every hit, which were then joined together.
Fix: the hits of all queries of a block are collected as arrays and become one table at the end, with the same rows and scores.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 253 -> 211 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9428 -> 4461 s, shuffle 3.33 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 214 -> 97 s, peak JVM execution memory of a task 181 -> 181 MB; with hot keys, at 0.6 GB of input CPU 173 -> 161 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -74,10 +74,12 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         for e in best:
             same = ids[members[starts[e]: starts[e + 1]]]
             same = same[same != q][:k]
-            out.append(pd.DataFrame({"query_id": q, "vec_id": same, "score": float(unit[e] @ own)}))
+            out.append((np.full(len(same), q), same, np.full(len(same), unit[e] @ own)))
     if not out:
         return pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
-    return pd.concat(out).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+    found_ids, near_ids, scores = (np.concatenate(column) for column in zip(*out, strict=True))
+    hits = pd.DataFrame({"query_id": found_ids, "vec_id": near_ids, "score": scores})
+    return hits.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, pivots: int = 256, files: int = 32,

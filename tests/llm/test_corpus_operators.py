@@ -207,6 +207,23 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 5 * 60 and got["query_id"].nunique() == 60
 
 
+def test_a_block_search_builds_one_table(monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(300, 8))
+    vectors[50:90] = vectors[50]  # equal vectors
+    ids, pivots = rng.permutation(300), neighbours._unit(vectors[100:116])
+    built = []
+    monkeypatch.setattr(neighbours.pd, "DataFrame", lambda data, f=pd.DataFrame: built.append(1) or f(data))
+    got = neighbours.search_block(ids, vectors, ids[40:60], vectors[40:60], pivots, 5, 4, 300)
+    assert len(built) == 1 and dict(got.dtypes.astype(str)) == {"query_id": "int64", "vec_id": "int64", "score": "float64"}
+    unit = neighbours._unit(vectors)
+    for q in range(40, 60):
+        order = [i for i in np.lexsort((ids, -(unit @ unit[q]).round(12))) if i != q][:5]
+        assert got[got["query_id"] == ids[q]]["vec_id"].tolist() == ids[order].tolist()
+    alone = neighbours.search_block(ids[:1], vectors[:1], ids[:1], vectors[:1], pivots, 5, 4, 300)
+    assert alone.empty and list(alone) == ["query_id", "vec_id", "score"]
+
+
 def test_digest_of_kept_bytes(docs):
     row = repeats.remove_repeats(docs.filter("doc_id = 0")).select(F.sha2("kept", 256), "kept").first()
     assert row[0] == hashlib.sha256(row[1]).hexdigest()
