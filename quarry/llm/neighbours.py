op1_permutation_index: compute the footrule distance in place

Symptom: the nearest-vector search spent most of its Python time on choosing candidates, before any vector was compared.
Evidence: in a profile of one block, 6 of the 8 ms of each query went into the footrule distance, which made three arrays of some 7,000 x 256 ranks and summed them in 64-bit numbers.
Fix: the differences overwrite the selected ranks and are summed in the narrowest type that holds the largest distance; the candidates are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 253 -> 211 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9428 -> 4461 s, shuffle 3.33 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 214 -> 97 s, peak JVM execution memory of a task 181 -> 181 MB; with hot keys, at 0.6 GB of input CPU 173 -> 161 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -45,6 +45,15 @@ def pivot_ranks(unit: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def footrule(ranks: np.ndarray, own_ranks: np.ndarray) -> np.ndarray:
+    """Footrule distance of every row of ``ranks`` from ``own_ranks``.  The rows are
+    overwritten with their differences, and summed in the narrowest type that holds
+    the distance of two opposite orders."""
+    ranks -= own_ranks
+    widest = np.min_scalar_type(ranks.shape[1] ** 2 // 2)
+    return np.abs(ranks, out=ranks).sum(axis=1, dtype=widest).astype(np.int64)
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray,
                  k: int, files: int, candidates: int) -> pd.DataFrame:
     """Up to k nearest of a block's vectors for each query, as (query_id, vec_id, score)."""
@@ -67,8 +76,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         if len(near) < candidates:
             near = np.arange(len(unit))
         if len(near) > candidates:
-            footrule = np.abs(ranks[near] - own_ranks).sum(axis=1, dtype=np.int64)
-            near = near[np.argpartition(footrule, candidates)[:candidates]]
+            near = near[np.argpartition(footrule(ranks[near], own_ranks), candidates)[:candidates]]
         scores = unit[near] @ own
         best = near[scores >= np.partition(scores, -min(len(scores), k + 1))[-min(len(scores), k + 1)]] if len(near) else near
         for e in best:

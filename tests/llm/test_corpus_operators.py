@@ -207,6 +207,17 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 5 * 60 and got["query_id"].nunique() == 60
 
 
+@pytest.mark.parametrize("pivots", [1, 16, 256, 400])
+def test_footrule_holds_opposite_orders(pivots):
+    up = np.arange(pivots, dtype=np.int16)
+    ranks = np.stack([up, up[::-1], np.roll(up, 1)])
+    expected = [sum(abs(int(a) - int(b)) for a, b in zip(row, up)) for row in ranks]
+    copy = ranks.copy()
+    got = neighbours.footrule(copy, up)
+    assert got.tolist() == expected and got[1] == pivots ** 2 // 2 and got.dtype == np.int64
+    assert copy.tolist() == np.abs(ranks - up).tolist()  # no further arrays of this size
+
+
 def test_a_block_search_builds_one_table(monkeypatch):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 8))
